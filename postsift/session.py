@@ -62,3 +62,27 @@ def work_dir(spark: SparkSession, name: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, "jobs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per SparkContext).
+
+    Stages that run Python on executors pickle functions of this package by
+    reference, so the workers need the package; ``addPyFile`` ships a zip of
+    it with the job, on a cluster as in local mode.
+    """
+    import shutil
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="postsift-pkg-")
+    archive = shutil.make_archive(os.path.join(folder, "postsift"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
