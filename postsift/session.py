@@ -86,3 +86,17 @@ def ship_package(spark: SparkSession) -> None:
                                   root_dir=os.path.dirname(package_dir), base_dir=os.path.basename(package_dir))
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def materialize(df, name: str = "stage"):
+    """Write ``df`` as Parquet under the checkpoint folder and read it back.
+
+    This cuts lineage like ``checkpoint()``, but the result carries the real
+    size of its files.  A checkpoint keeps the size estimate of the plan it
+    came from, and in loops of joins those estimates multiply round after
+    round; a written table keeps the optimizer's join choices sane.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
