@@ -53,9 +53,3 @@ def read_posts_json(spark: SparkSession, path: str, schema: T.StructType | None
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
-
-
-def write_posts_json(df: DataFrame, path: str) -> None:
-    """Write posts as UTF-8 JSON lines, NULL fields written as JSON null."""
-    (df.write.mode("errorifexists").option("ignoreNullFields", "false")
-       .option("encoding", "UTF-8").json(path))
