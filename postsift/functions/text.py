@@ -214,23 +214,54 @@ def strip_hash(text: Column) -> Column:
     return F.replace(text, F.lit("#"), F.lit(""))
 
 
-def normalize_text(text: Column, fold_sources: Sequence[str], fold_targets: Sequence[str],
-                   emoji_sequences: Sequence[str], emoji_names: Sequence[str],
-                   url_pattern: str = URL_PATTERN) -> Column:
-    """The whole cleaning chain.
+def cleaning_steps(fold_sources: Sequence[str], fold_targets: Sequence[str], emoji_sequences: Sequence[str],
+                   emoji_names: Sequence[str], url_pattern: str = URL_PATTERN):
+    """The cleaning chain as an ordered list of Column -> Column steps.
 
     Order: repair encoding, name emoji (padded by spaces), fold to ASCII, strip
     RT, attributions, links and ``[URL]``, collapse whitespace, mask handles,
     drop ``#``.  Emoji are named before folding so that folding cannot hide
     them; the padding keeps a name from gluing onto a neighbouring word.
     """
-    out = repair_encoding(text)
-    out = emoji_to_names(out, emoji_sequences, emoji_names, " ", " ")
-    out = ascii_fold(out, fold_sources, fold_targets)
-    out = strip_retweet(out)
-    out = strip_attribution(out)
-    out = strip_urls(out, url_pattern)
-    out = strip_url_token(out)
-    out = collapse_whitespace(out)
-    out = mask_mentions(out)
-    return strip_hash(out)
+    return [
+        repair_encoding,
+        lambda c: emoji_to_names(c, emoji_sequences, emoji_names, " ", " "),
+        lambda c: ascii_fold(c, fold_sources, fold_targets),
+        strip_retweet,
+        strip_attribution,
+        lambda c: strip_urls(c, url_pattern),
+        strip_url_token,
+        collapse_whitespace,
+        mask_mentions,
+        strip_hash,
+    ]
+
+
+def normalize_text(text: Column, fold_sources: Sequence[str], fold_targets: Sequence[str],
+                   emoji_sequences: Sequence[str], emoji_names: Sequence[str],
+                   url_pattern: str = URL_PATTERN) -> Column:
+    """The whole cleaning chain as one Column expression.
+
+    The guarded steps refer to their input several times, so as one
+    expression the chain repeats earlier steps; ``normalize_column`` applies
+    the same steps as successive projections, which Spark evaluates once each.
+    """
+    out = text
+    for step in cleaning_steps(fold_sources, fold_targets, emoji_sequences, emoji_names, url_pattern):
+        out = step(out)
+    return out
+
+
+def normalize_column(df, input_col: str, output_col: str, fold_sources: Sequence[str], fold_targets: Sequence[str],
+                     emoji_sequences: Sequence[str], emoji_names: Sequence[str], url_pattern: str = URL_PATTERN):
+    """``df`` with ``output_col`` = the cleaned ``input_col``, one projection per step.
+
+    Catalyst does not merge a projection into the next one when that would
+    copy a costly expression, so every step's result is computed once and
+    then read by the next step.
+    """
+    work = "__postsift_text"
+    out = df.withColumn(work, F.col(input_col))
+    for step in cleaning_steps(fold_sources, fold_targets, emoji_sequences, emoji_names, url_pattern):
+        out = out.withColumn(work, step(F.col(work)))
+    return out.withColumn(output_col, F.col(work)).drop(work)

@@ -49,14 +49,15 @@ ROWS_PER_TRAINING_PARTITION = 250_000
 
 
 def stable_order(df: DataFrame, key: str = "_unit_id", rows_per_partition: int = ROWS_PER_TRAINING_PARTITION) -> DataFrame:
-    """Hash-partition by ``key`` into partitions of about ``rows_per_partition`` rows, sorted within.
+    """Hash-partition by ``key`` and sort within partitions.
 
     Seeded learners then see the same rows in the same order however the
-    input was split, and a small training table is not spread over many
-    near-empty tasks (tree learners run several jobs per round, so task count
-    dominates their cost on small data).
+    input was split.  The partition count is the larger of the cluster's
+    default parallelism and one per ``rows_per_partition`` rows, so a large
+    table is split finely and a small one still uses every core.
     """
-    n = max(1, -(-df.count() // rows_per_partition))
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    n = max(parallelism, -(-df.count() // rows_per_partition))
     return df.repartition(n, key).sortWithinPartitions(key)
 
 

@@ -48,4 +48,7 @@ class TextNormalizer(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadab
 
     def _transform(self, df: DataFrame) -> DataFrame:
         require_columns(df, [self.getInputCol()])
-        return df.withColumn(self.getOutputCol(), self.expression(F.col(self.getInputCol())))
+        return tx.normalize_column(df, self.getInputCol(), self.getOutputCol(),
+                                   self.getOrDefault(self.foldSources), self.getOrDefault(self.foldTargets),
+                                   self.getOrDefault(self.emojiSequences), self.getOrDefault(self.emojiNames),
+                                   self.getOrDefault(self.urlPattern))

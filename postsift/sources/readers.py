@@ -28,14 +28,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema: T.StructTy
     return reader.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over the cluster when it yields fewer splits than there are cores.
+
+    A table stored as one large row group is read by a single task, and
+    every per-row stage after it would run in that task too.  Large tables
+    of many files already have enough splits and are left as they are.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def read_labelled_posts(spark: SparkSession, data_dir: str, name: str = "train_posts") -> DataFrame:
     """Labelled posts, read with the labelled-post schema (nested mentions included)."""
-    return read_table(spark, data_dir, name, schemas.LABELLED_POSTS)
+    return spread(read_table(spark, data_dir, name, schemas.LABELLED_POSTS))
 
 
 def read_live_posts(spark: SparkSession, data_dir: str, name: str = "live_posts") -> DataFrame:
     """The unlabelled live table as stored (id column ``source_id``)."""
-    return read_table(spark, data_dir, name, schemas.LIVE_POSTS)
+    return spread(read_table(spark, data_dir, name, schemas.LIVE_POSTS))
 
 
 def align_live_id(live: DataFrame) -> DataFrame:
