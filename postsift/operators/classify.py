@@ -48,16 +48,20 @@ def masked_classifier(feature_cols: list[str], learner, label_col: str = LABEL)
 ROWS_PER_TRAINING_PARTITION = 250_000
 
 
-def stable_order(df: DataFrame, key: str = "_unit_id", rows_per_partition: int = ROWS_PER_TRAINING_PARTITION) -> DataFrame:
+def stable_order(df: DataFrame, key: str = "_unit_id", rows_per_partition: int = ROWS_PER_TRAINING_PARTITION,
+                 min_partitions: int | None = None) -> DataFrame:
     """Hash-partition by ``key`` and sort within partitions.
 
     Seeded learners then see the same rows in the same order however the
-    input was split.  The partition count is the larger of the cluster's
-    default parallelism and one per ``rows_per_partition`` rows, so a large
-    table is split finely and a small one still uses every core.
+    input was split.  There is one partition per ``rows_per_partition`` rows,
+    and at least ``min_partitions`` (default: the cluster's parallelism).
+    Boosting runs several small jobs per round, so on a small table it is
+    fastest with few partitions (``min_partitions=1``); a forest grows many
+    trees per job and wants every core.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    n = max(parallelism, -(-df.count() // rows_per_partition))
+    if min_partitions is None:
+        min_partitions = df.sparkSession.sparkContext.defaultParallelism
+    n = max(min_partitions, -(-df.count() // rows_per_partition))
     return df.repartition(n, key).sortWithinPartitions(key)
 
 

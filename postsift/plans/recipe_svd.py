@@ -113,7 +113,8 @@ def _usable(df: DataFrame) -> DataFrame:
 def _fit_classifier(spark: SparkSession, data_dir: str, kind: str, learner_factory):
     def build():
         table = training_table_svd(spark, data_dir)
-        train = stable_order(_usable(table.where(F.col("split") == "train"))).persist()
+        spread = None if kind == "forest" else 1
+        train = stable_order(_usable(table.where(F.col("split") == "train")), min_partitions=spread).persist()
         try:
             return masked_classifier(SVD_COLUMNS, learner_factory()).fit(train)
         finally:
@@ -250,7 +251,8 @@ def grid_cross_validate(spark: SparkSession, data_dir: str, depths=(6, 10), fold
 
     table = training_table_svd(spark, data_dir)
     train = _usable(table.where(F.col("split") == "train")).withColumn("fold", fold_of(F.col("_unit_id"), folds))
-    train = NullSafeAssembler(inputCols=SVD_COLUMNS, outputCol="features").transform(stable_order(train)).persist()
+    train = NullSafeAssembler(inputCols=SVD_COLUMNS, outputCol="features").transform(
+        stable_order(train, min_partitions=1)).persist()
     try:
         def fold_auc(depth: int, fold: int) -> float:
             model = boosted_trees(max_depth=depth).setFeaturesCol("features").setLabelCol(LABEL).fit(
