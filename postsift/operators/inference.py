@@ -114,7 +114,8 @@ class SentenceEncoder(Transformer, HasInputCol, HasOutputCol, DefaultParamsReada
         require_columns(df, [name])
         if self.getOrDefault(self.backend) == "hashed":
             dim = self.getOrDefault(self.dim)
-            with_tokens = df.withColumn("_tokens", F.transform(tokens(F.col(name)), lambda t: F.lower(t)))
+            words = F.transform(tokens(F.col(name)), lambda t: F.lower(t))
+            with_tokens = df.withColumn("_tokens", F.coalesce(words, F.array().cast("array<string>")))
             hashed = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=dim).transform(with_tokens)
             arr = vector_to_array(F.col("_tf"))
             norm = F.sqrt(F.aggregate(arr, F.lit(0.0), lambda a, x: a + x * x))

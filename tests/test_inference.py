@@ -1,0 +1,22 @@
+"""The offline sentence encoder and zero-shot stand-ins: shapes, NULL handling, determinism."""
+
+from pyspark.sql import functions as F
+
+from postsift.operators.inference import SentenceEncoder, ZeroShotScorer
+
+
+def test_hashed_sentence_vectors(spark):
+    df = spark.createDataFrame([(1, "Salty chips"), (2, None), (3, ""), (4, "salty CHIPS")], "id int, t string")
+    out = {r.id: r.v for r in SentenceEncoder(inputCol="t", outputCol="v", dim=16).transform(df).collect()}
+    assert out[2] is None
+    assert out[3] == [0.0] * 16
+    assert len(out[1]) == 16 and abs(sum(x * x for x in out[1]) - 1.0) < 1e-12
+    assert out[1] == out[4]
+
+
+def test_keyword_zero_shot(spark):
+    df = spark.createDataFrame([(1, "love these chips", ["snacking", "chips"]), (2, "quiet evening", ["snacking"]),
+                                (3, None, ["snacking"])], "id int, t string, kw array<string>")
+    scorer = ZeroShotScorer(inputCol="t", outputCol="p", keywordsCol="kw")
+    out = {r.id: r.p for r in scorer.transform(df).collect()}
+    assert out[3] is None and 0.0 < out[2] < out[1] < 1.0
