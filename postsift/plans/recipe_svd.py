@@ -19,7 +19,7 @@ from ..operators.classify import (LABEL, PREDICTION, PROBABILITY, boosted_trees,
 from ..operators.columns import LabelEncoder, VectorToColumns
 from ..operators.embedding import WordVectorEmbedder
 from ..operators.svd import TruncatedSVD, gram_entries
-from ..session import work_dir
+from ..session import materialize, work_dir
 from .common import DataFolder, labelled_splits
 
 SVD_COLUMNS = [f"svd{i:02d}" for i in range(1, 6)]
@@ -114,7 +114,10 @@ def _fit_classifier(spark: SparkSession, data_dir: str, kind: str, learner_facto
     def build():
         table = training_table_svd(spark, data_dir)
         spread = None if kind == "forest" else 1
-        train = stable_order(_usable(table.where(F.col("split") == "train")), min_partitions=spread).persist()
+        # The training rows are small (five doubles and a label); writing them once keeps the text
+        # cleaning and vector lookup from running again for every pass of the learner.
+        rows = materialize(_usable(table.where(F.col("split") == "train")), "training_rows_svd")
+        train = stable_order(rows, min_partitions=spread).persist()
         try:
             return masked_classifier(SVD_COLUMNS, learner_factory()).fit(train)
         finally:
@@ -250,7 +253,8 @@ def grid_cross_validate(spark: SparkSession, data_dir: str, depths=(6, 10), fold
     from ..operators.columns import NullSafeAssembler
 
     table = training_table_svd(spark, data_dir)
-    train = _usable(table.where(F.col("split") == "train")).withColumn("fold", fold_of(F.col("_unit_id"), folds))
+    train = materialize(_usable(table.where(F.col("split") == "train")), "training_rows_svd")
+    train = train.withColumn("fold", fold_of(F.col("_unit_id"), folds))
     train = NullSafeAssembler(inputCols=SVD_COLUMNS, outputCol="features").transform(
         stable_order(train, min_partitions=1)).persist()
     try:
