@@ -25,3 +25,19 @@ def all_zero(arr: Column) -> Column:
 
 def squared_norm(arr: Column) -> Column:
     return F.aggregate(arr, F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double"))
+
+
+def divide_by(arr: Column, divisor: Column) -> Column:
+    """Every element of ``arr`` divided by a per-row ``divisor``.
+
+    The divisor is passed in through ``array_repeat`` rather than referenced
+    inside the element lambda: Catalyst would otherwise inline the divisor's
+    expression into the lambda and evaluate it once per element.
+    """
+    return F.zip_with(arr, F.array_repeat(divisor, F.size(arr)), lambda x, d: x / d)
+
+
+def unit_vector(arr: Column) -> Column:
+    """``arr`` scaled to unit length; an all-zero vector stays zero."""
+    norm = F.sqrt(squared_norm(arr))
+    return F.when(norm > 0, divide_by(arr, norm)).otherwise(arr.cast("array<double>"))

@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.vectors import unit_vector
 from ..session import ship_package
 from .columns import require_columns
 from .embedding import tokens
@@ -117,9 +118,7 @@ class SentenceEncoder(Transformer, HasInputCol, HasOutputCol, DefaultParamsReada
             words = F.transform(tokens(F.col(name)), lambda t: F.lower(t))
             with_tokens = df.withColumn("_tokens", F.coalesce(words, F.array().cast("array<string>")))
             hashed = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=dim).transform(with_tokens)
-            arr = vector_to_array(F.col("_tf"))
-            norm = F.sqrt(F.aggregate(arr, F.lit(0.0), lambda a, x: a + x * x))
-            unit = F.when(norm > 0, F.transform(arr, lambda x: x / norm)).otherwise(arr)
+            unit = unit_vector(vector_to_array(F.col("_tf")))
             return hashed.withColumn(out, F.when(F.col(name).isNotNull(), unit)).drop("_tokens", "_tf")
         if self.getOrDefault(self.backend) == "onnx":
             ship_package(df.sparkSession)
