@@ -6,6 +6,7 @@ from postsift.operators.inference import SentenceEncoder, ZeroShotScorer
 
 
 def test_hashed_sentence_vectors(spark):
+    # Made-up post texts.
     df = spark.createDataFrame([(1, "Salty chips"), (2, None), (3, ""), (4, "salty CHIPS")], "id int, t string")
     out = {r.id: r.v for r in SentenceEncoder(inputCol="t", outputCol="v", dim=16).transform(df).collect()}
     assert out[2] is None

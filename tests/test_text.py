@@ -8,6 +8,7 @@ from postsift.functions import text as tx
 from postsift.plans import cleaning
 from postsift.plans.common import DataFolder
 
+# Posts, handles, addresses, links and damaged text below are made up for the test.
 GOLDEN = [
     ("RT @bob: I ate chips http://t.co/x #yum", "I ate chips yum"),
     ("thanks @alice and @bob_2!", "thanks @USER and @USER!"),
