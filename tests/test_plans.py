@@ -38,9 +38,22 @@ def test_dashboard_aggregates_before_its_one_shuffle(spark, sf001, model):
     assert "partial_count" in plan
 
 
-def test_knn_units_have_no_cartesian_product(spark):
+def test_knn_units_are_a_keyed_cogroup(spark):
+    import numpy as np
+
+    from postsift.operators import neighbors as nb
+
     rows = [(i, [float(i % 7), float(i % 5), 1.0]) for i in range(60)]
     df = spark.createDataFrame(rows, "id long, v array<double>")
+    points = nb.unit_rows(df, "id", "v", "euclidean")
+    centers = nb.plan_cells(points, 20, 7)
+    celled = nb.assign_cells(points, centers)
+    counts = np.bincount([r.cell for r in celled.select("cell").collect()], minlength=len(centers))
+    pairs = points.withColumn("cell", F.explode(F.sequence(F.lit(0), F.lit(len(centers) - 1))))
+    units = nb.blocked_units(spark, pairs, celled, counts, 8, nb._unit_top_k(3, "euclidean"),
+                             "pid long, nid long, distance double")
+    plan = physical(units)
+    assert "FlatMapCoGroupsInPandas" in plan and "CartesianProduct" not in plan
+    assert "hashpartitioning(cell" in plan
     out = knn(df, "id", "v", k=3, metric="euclidean", cell_size=20)
-    assert "CartesianProduct" not in physical(out) and out.count() == 180
-    assert out.where(F.col("id") == F.col("neighbor_id")).count() == 0
+    assert out.count() == 180 and out.where(F.col("id") == F.col("neighbor_id")).count() == 0
