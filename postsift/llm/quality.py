@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..session import materialize
 from .frames import bind, packed_rows, unpacked
 
-COMMON_WORDS = 24
+COMMON_WORDS = 12
 #: Only words up to this length can be common words; function words are short.
 LONGEST_COMMON = 5
 #: A language needs so many labelled documents for references of its own; others use those of the whole corpus.
@@ -72,8 +72,10 @@ def _class_counts(text: Column, word_chars: Column, symbols: Column) -> list[Col
 
 
 def _shares(counts: Column) -> Column:
-    total = F.aggregate(counts, F.lit(0.0), lambda s, x: s + x)
-    return bind(total, lambda t: F.transform(counts, lambda x: x / F.greatest(t, F.lit(1.0))))
+    def divided(c: Column) -> Column:
+        return bind(F.aggregate(c, F.lit(0.0), lambda s, x: s + x), lambda t: F.transform(c, lambda x: x / F.greatest(t, F.lit(1.0))))
+
+    return bind(counts, divided)
 
 
 def jensen_shannon_distance(p: Column, q: Column) -> Column:
