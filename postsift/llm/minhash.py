@@ -134,10 +134,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     smallest id that can be reached over links) and ``kept`` (whether that is
     the row's own id).
 
-    Each group of equal sets takes part once.  In every band bucket all members
-    are first compared with the smallest id; only members that are still in
-    different components afterwards are compared with each other, so a group of
-    many near copies costs one comparison per member and band, not one per pair.
+    Each group of equal sets takes part once.  Every document is first compared
+    with the smallest id in all of its band buckets, then with the smallest of
+    each bucket, then with all others there, but each time only with documents
+    outside its component so far.  A group of many near copies thus costs about
+    one comparison per document, not one per pair.
 
     A null, empty or blank text has no shingles and is linked with nothing.  A
     row with a null id is its own group: ``component_id`` null, ``kept`` true.
@@ -159,22 +160,30 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     shared = materialize(members.join(shared, "band"), "bands")
     texts = rows.where("id is not null")
 
-    def compared(pairs: DataFrame) -> DataFrame:
-        likely = (pairs.distinct().join(features.alias("x"), F.col("a") == F.col("x.id"))
+    def linked(pairs: DataFrame) -> DataFrame:
+        likely = (pairs.join(features.alias("x"), F.col("a") == F.col("x.id"))
                   .join(features.alias("y"), F.col("b") == F.col("y.id"))
                   .where(_similar("x", "y", threshold_percent / 100)).select("a", "b"))
-        return confirmed(materialize(likely, "candidates"), texts, shingle_words, threshold_percent)
-
-    links = materialize(compared(shared.where("id != head").select(F.col("id").alias("a"), F.col("head").alias("b"))),
-                        "links")
+        return materialize(confirmed(materialize(likely, "candidates"), texts, shingle_words, threshold_percent), "links")
+
+    def placed(links: DataFrame) -> DataFrame:
+        groups = materialize(connected_components(links), "groups")
+        own = shared.join(groups.select(F.col("node").alias("id"), "component"), "id", "left")
+        heads = groups.select(F.col("node").alias("head"), F.col("component").alias("head_component"))
+        return own.join(heads, "head", "left").select("band", "id", "head", F.coalesce("component", "id").alias("component"),
+                                                      F.coalesce("head_component", "head").alias("head_component"))
+
+    nearest = shared.where("id != head").groupBy(F.col("id").alias("a")).agg(F.min("head").alias("b"))
+    nearest = materialize(nearest, "pairs")
+    links = linked(nearest)
+    others = placed(links).where("component != head_component").select(F.col("id").alias("a"), F.col("head").alias("b"))
+    links = links.union(linked(others.distinct().join(nearest, ["a", "b"], "left_anti")))
     same_id = copies.where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
-    groups = connected_components(links)
 
-    placed = (shared.join(groups.withColumnRenamed("node", "id"), "id", "left")
-              .withColumn("component", F.coalesce("component", "id")))
-    split = (placed.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
+    members = materialize(placed(links), "members")
+    split = (members.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
              .where("lo != hi").select("band"))
-    open_rows = materialize(placed.join(split, "band").join(features, "id"), "open")
+    open_rows = materialize(members.join(split, "band").join(features, "id"), "open")
     x, y = open_rows.alias("x"), open_rows.alias("y")
     across = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.id") > F.col("y.id"))
                     & (F.col("x.component") != F.col("y.component")) & (F.col("y.id") != F.col("y.head"))

@@ -4,13 +4,15 @@ Every stretch of ``length`` bytes has an anchor: the run of ``ANCHOR`` bytes in
 it with the smallest hash, the leftmost of equals.  Equal stretches have equal
 anchors, so stretches are dealt to tasks by the hash of their anchor and each
 task sees all copies of its stretches.  Neighbouring stretches with the same
-anchor travel together as one slice of text, and equal slices that one task
-reads are sent once.
+anchor travel together as one slice of text.  A first pass sends only the hashes
+of anchors and finds those that occur twice; a second one sends their slices,
+equal ones that a task reads once.
 
 A task sorts the suffixes of its slices, scans the array with a stack for the
 intervals of suffixes that share ``length`` bytes or more, and keeps those
 whose occurrences are preceded by different bytes: the maximal repeats, each
-with all its occurrences.
+with all its occurrences.  Where all slices of an anchor are equal there is
+nothing to sort: they are one repeat.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import materialize, ship_package
+from ..session import ship_package
 from .frames import text_blocks, texts_of
 from .hashing import mix
 
@@ -160,85 +162,130 @@ def _gather(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarr
     return data[np.arange(len(shift)) + shift]
 
 
-def _send(batches: Iterator[pa.RecordBatch], parts: int, length: int) -> Iterator[pa.RecordBatch]:
-    """Slices by part, compressed, and the spans that repeat an earlier slice of the same block."""
-    press = zstandard.ZstdCompressor(3)
+def _laid_out(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a block's texts end to end, and where each ends."""
+    texts = [t.encode() for t in texts_of(block, "text")]
+    return np.frombuffer(b"".join(texts), np.uint8), np.cumsum([len(t) for t in texts])
+
+
+def _by_part(anchor: np.ndarray, chosen: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The chosen slices of each part."""
+    part = (anchor[chosen] % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    edges = np.flatnonzero(np.diff(part[order], prepend=-1))
+    for a, b in zip(edges.tolist(), np.append(edges[1:], len(part)).tolist()):
+        yield int(part[order[a]]), chosen[order[a:b]]
+
+
+def _pack(arrays: list[np.ndarray], text: np.ndarray) -> bytes:
+    """Integer arrays of one length, and bytes, compressed."""
+    head = np.concatenate([np.array([len(arrays[0])]), *arrays]).astype(np.int64)
+    return zstandard.ZstdCompressor(3).compress(head.tobytes() + text.tobytes())
+
+
+def _unpack(packs: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
+    heads, texts = [], []
+    for pack in packs:
+        raw = zstandard.decompress(pack)
+        n = int(np.frombuffer(raw, np.int64, 1)[0])
+        heads.append(np.frombuffer(raw, np.int64, width * n, 8).reshape(width, n))
+        texts.append(np.frombuffer(raw, np.uint8, offset=8 + 8 * width * n))
+    return np.concatenate(heads, axis=1), np.concatenate(texts)
+
+
+def _send_anchors(batches: Iterator[pa.RecordBatch], parts: int, length: int) -> Iterator[pa.RecordBatch]:
+    """Per part the anchors of all slices with the id and the number of the slice in its text."""
     for block in text_blocks(batches, "text"):
-        texts = [t.encode() for t in texts_of(block, "text")]
-        data = np.frombuffer(b"".join(texts), np.uint8)
-        ends = np.cumsum([len(t) for t in texts])
+        data, ends = _laid_out(block)
+        anchor, _, first, _ = _slices(data, ends, length)
+        doc = np.searchsorted(ends, first, side="right")
+        number = np.arange(len(first)) - np.searchsorted(doc, doc)
+        ids = block.column("id").to_numpy()
+        sent = [(p, _pack([anchor[own].view(np.int64), np.diff(ids[doc[own]], prepend=0), number[own]], data[:0]))
+                for p, own in _by_part(anchor, np.arange(len(first)), parts)]
+        yield pa.RecordBatch.from_arrays([pa.array([p for p, _ in sent], pa.int64()), pa.array([x for _, x in sent], pa.binary())],
+                                         ["part", "pack"])
+
+
+def _repeated(packs: list[bytes]) -> pd.DataFrame:
+    """The slices, by id, whose anchors occur more than once."""
+    packs = [_unpack([p], 3)[0] for p in packs]
+    anchor = np.concatenate([p[0] for p in packs])
+    ids, number = np.concatenate([np.cumsum(p[1]) for p in packs]), np.concatenate([p[2] for p in packs])
+    order = np.argsort(anchor)
+    same = np.diff(anchor[order]) == 0
+    again = order[np.append(same, False) | np.append(False, same)]
+    again = again[np.argsort(ids[again], kind="stable")]
+    edges = np.flatnonzero(np.append(True, np.diff(ids[again]) != 0)[: len(again)])
+    return pd.DataFrame({"id": ids[again][edges], "numbers": np.split(number[again].astype(np.int32), edges[1:]) if len(edges) else []})
+
+
+def _send_slices(batches: Iterator[pa.RecordBatch], parts: int, length: int) -> Iterator[pa.RecordBatch]:
+    """Per part the slices whose anchors are repeated; those that repeat an earlier one of their block as spans."""
+    chosen_rows = (b.filter(b.column("numbers").is_valid()) for b in batches)
+    for block in text_blocks(chosen_rows, "text"):
+        data, ends = _laid_out(block)
         anchor, content, first, count = _slices(data, ends, length)
         doc = np.searchsorted(ends, first, side="right")
+        begin = np.searchsorted(doc, np.arange(block.num_rows))
+        chosen = [np.array([n for part in numbers for n in part], np.int64) + at
+                  for numbers, at in zip(block.column("numbers").to_pylist(), begin.tolist())]
+        chosen = np.concatenate(chosen)
         ids = block.column("id").to_numpy()[doc]
         start = first - np.append(0, ends)[doc]
-        order = np.lexsort((start, ids, content))
+        order = chosen[np.lexsort((start[chosen], ids[chosen], content[chosen]))]
         again = np.append(False, content[order][1:] == content[order][:-1])[: len(order)]
-        leader = np.maximum.accumulate(np.where(again, 0, np.arange(len(order))))
-        head = order[leader]
-        later = again & ((ids[order] != ids[head]) | (start[order] != start[head]))
-        gone = order[later]
-        yield _message(np.full(len(gone), -1), ids[gone], start[gone], start[gone] + count[gone] - 1 + length, [None] * len(gone))
-
-        sent = order[~again]
-        part = (anchor[sent] % np.uint64(parts)).astype(np.int64)
-        sent, part = sent[np.argsort(part, kind="stable")], np.sort(part)
-        edges = np.flatnonzero(np.append(True, part[1:] != part[:-1])[: len(part)])
-        packs = []
-        for a, b in zip(edges.tolist(), np.append(edges[1:], len(part)).tolist()):
-            own = sent[a:b]
-            text = _gather(data, first[own], count[own] + length - 1)
-            head = np.concatenate([anchor[own].view(np.int64), ids[own], start[own], count[own]])
-            packs.append(press.compress(np.int64(len(own)).tobytes() + head.tobytes() + text.tobytes()))
-        none = np.zeros(len(packs), np.int64)
-        yield _message(part[edges], none, none, none, packs)
-
-
-def _message(part, ids, start, end, pack) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([*(pa.array(np.asarray(x, np.int64)) for x in (part, ids, start, end)), pa.array(pack, pa.binary())],
-                                      ["part", "id", "start", "end", "pack"])
-
-
-def _compare(packs: list[bytes], length: int) -> pd.DataFrame:
-    """Spans of one part's slices that repeat an earlier place."""
-    heads, texts = [], []
-    for pack in packs:
-        raw = zstandard.decompress(pack)
-        n = int(np.frombuffer(raw, np.int64, 1)[0])
-        heads.append(np.frombuffer(raw, np.int64, 4 * n, 8).reshape(4, n))
-        texts.append(np.frombuffer(raw, np.uint8, offset=8 + 32 * n))
-    anchor, ids, start, count = np.concatenate(heads, axis=1)
-    text = np.concatenate(texts)
+        head = order[np.maximum.accumulate(np.where(again, 0, np.arange(len(order))))]
+        gone = order[again & ((ids[order] != ids[head]) | (start[order] != start[head]))]
+        packs = [(p, _pack([anchor[own].view(np.int64), content[own].view(np.int64), ids[own], start[own], count[own]],
+                           _gather(data, first[own], count[own] + length - 1)))
+                 for p, own in _by_part(anchor, order[~again], parts)]
+        spans = _pack([ids[gone], start[gone], start[gone] + count[gone] - 1 + length], data[:0])
+        part = int(ids[gone[0]]) % parts if len(gone) else 0
+        packs.append((part, None))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([p for p, _ in packs], pa.int64()), pa.array([x for _, x in packs], pa.binary()),
+             pa.array([None] * (len(packs) - 1) + [spans], pa.binary())], ["part", "pack", "spans"])
+
+
+def _compare(packs: list[bytes], length: int) -> Iterator[np.ndarray]:
+    """Spans (id, start, end) of one part's slices that repeat an earlier place."""
+    (anchor, content, ids, start, count), text = _unpack(packs, 5)
     sizes = count + length - 1
     begin = np.cumsum(sizes) - sizes
-    _, which, times = np.unique(anchor, return_inverse=True, return_counts=True)
-    kept = np.flatnonzero(times[which] > 1)
+    order = np.lexsort((start, ids, content, anchor))
+    new_anchor = np.append(True, np.diff(anchor[order]) != 0)
+    new_content = new_anchor | np.append(True, np.diff(content[order]) != 0)
+    group, kind = np.cumsum(new_anchor) - 1, np.cumsum(new_content) - 1
+    head = order[np.flatnonzero(new_content)][kind]
+    later = order[(ids[order] != ids[head]) | (start[order] != start[head])]
+    yield np.stack([ids[later], start[later], start[later] + sizes[later]])
+
+    kinds = np.bincount(group, new_content).astype(np.int64)  # different slices of each anchor
+    kept = order[new_content & (kinds[group] > 1)]  # the first of each; the spans above cover the others
+    if not len(kept):
+        return
     data = _gather(text, begin[kept], sizes[kept])
-    if not len(data):
-        return pd.DataFrame({"id": [], "start": [], "end": []}, dtype="int64")
     begin = np.cumsum(sizes[kept]) - sizes[kept]
     owner = np.repeat(np.arange(len(kept)), count[kept])
     place = np.arange(len(owner)) - np.repeat(np.cumsum(count[kept]) - count[kept], count[kept])
-    starts = begin[owner] + place
     ids, at = ids[kept][owner], start[kept][owner] + place
-    spans = []
-    for depth, group in maximal_repeats(data.tobytes(), starts, (begin + sizes[kept])[owner], place == 0, length):
-        first = group[np.lexsort((at[group], ids[group]))[0]]
-        later = group[(ids[group] != ids[first]) | (at[group] != at[first])]
-        spans.append((ids[later], at[later], at[later] + depth))
-    if not spans:
-        return pd.DataFrame({"id": [], "start": [], "end": []}, dtype="int64")
-    return pd.DataFrame(dict(zip(("id", "start", "end"), map(np.concatenate, zip(*spans)))))
-
-
-def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
-    """Spans (id, start, end) in bytes of (id, text) that repeat text of an earlier place; they may overlap."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = 1 + size // BYTES_PER_PART
-    sent = materialize(docs.mapInArrow(lambda b: _send(b, parts, length), "part long, id long, start long, end long, pack binary")
-                       .repartition(F.when(F.col("part") < 0, F.col("id")).otherwise(F.col("part"))), "slices")
-    found = (sent.where("part >= 0").groupBy("part")
-             .applyInPandas(lambda g: _compare(list(g["pack"]), length), "id long, start long, end long"))
-    return sent.where("part < 0").select("id", "start", "end").unionByName(found)
+    for depth, found in maximal_repeats(data.tobytes(), begin[owner] + place, (begin + sizes[kept])[owner], place == 0, length):
+        first = found[np.lexsort((at[found], ids[found]))[0]]
+        later = found[(ids[found] != ids[first]) | (at[found] != at[first])]
+        yield np.stack([ids[later], at[later], at[later] + depth])
+
+
+def _part_spans(group: pd.DataFrame, length: int) -> pd.DataFrame:
+    """All spans of one part, as arrays by id."""
+    found = [_unpack([p], 3)[0] for p in group["spans"] if p is not None]
+    packs = [p for p in group["pack"] if p is not None]
+    found += _compare(packs, length) if packs else []
+    ids, start, end = np.concatenate(found, axis=1)
+    order = np.argsort(ids, kind="stable")
+    edges = np.flatnonzero(np.append(True, np.diff(ids[order]) != 0)[: len(ids)])
+    cut = lambda x: np.split(x[order], edges[1:]) if len(edges) else []
+    return pd.DataFrame({"id": ids[order][edges], "starts": cut(start), "ends": cut(end)})
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -255,9 +302,18 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id"
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    spans = repeated_spans(rows.where("id is not null"), length)
-    spans = spans.groupBy(F.col("id").alias("cut_id")).agg(
-        F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = 1 + size // BYTES_PER_PART
+
+    # Both joins read the same shuffled texts.
+    anchors_sent = rows.where("id is not null").mapInArrow(lambda b: _send_anchors(b, parts, length), "part long, pack binary")
+    repeated = (anchors_sent.groupBy("part").applyInPandas(lambda g: _repeated(list(g["pack"])), "id long, numbers array<int>")
+                .groupBy(F.col("id").alias("slice_id")).agg(F.collect_list("numbers").alias("numbers")))
+    chosen = rows.join(repeated, F.col("id") == F.col("slice_id"), "left").select("id", "text", "numbers")
+    slices = chosen.mapInArrow(lambda b: _send_slices(b, parts, length), "part long, pack binary, spans binary")
+    spans = (slices.groupBy("part").applyInPandas(lambda g: _part_spans(g, length), "id long, starts array<long>, ends array<long>")
+             .groupBy(F.col("id").alias("cut_id")).agg(F.flatten(F.collect_list("starts")).alias("starts"),
+                                                       F.flatten(F.collect_list("ends")).alias("ends")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "text"):
