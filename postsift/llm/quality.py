@@ -3,8 +3,9 @@
 The base rules reject very short and very repetitive texts.  The other rules
 compare two histograms of a text with those of its language by Jensen-Shannon
 distance: classes of characters (capitals, digits, symbols, spaces, the rest)
-and the language's most common words.  The references are summed over all
-documents.  Everything is built from Spark expressions.
+and the language's most common words.  The references come from all documents; for the
+classes each counts the same, so that a few very long ones can't shift them.
+Everything is built from Spark expressions.
 """
 
 from __future__ import annotations
@@ -97,7 +98,7 @@ def language_references(docs: DataFrame) -> DataFrame:
     counted = counted.select("lang", "sizes.*", "text", "symbols")
     classes = _class_counts(F.col("text"), F.col("word_chars"), F.col("symbols"))
     by_lang = counted.groupBy("lang").agg(F.count("*").alias("docs"), F.sum("n").alias("n"),
-                                          *(F.sum(c).cast("double").alias(f"c{i}") for i, c in enumerate(classes)))
+                                          *(F.sum(F.try_divide(c, F.length("text"))).alias(f"c{i}") for i, c in enumerate(classes)))
     by_lang = materialize(by_lang, "class-totals")
 
     short = rows.select("lang", F.explode(F.filter(_words(F.lower("text")), lambda w: F.length(w) <= LONGEST_COMMON)).alias("word"))

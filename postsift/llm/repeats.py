@@ -36,35 +36,33 @@ ANCHOR = 16
 BYTES_PER_PART = 4 << 20
 
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
+_STEPS = mix(np.arange(301, 365, dtype=np.uint64)) | np.uint64(1)
 
 
 def run_hashes(data: np.ndarray, size: int) -> np.ndarray:
-    """A hash of every run of ``size`` bytes, by doubling."""
-    hashes, width = _BYTES[data], 1
+    """A hash of every run of ``size`` bytes, put together from runs of powers of two."""
+    runs, width = _BYTES[data], 1
     joined, covered = None, 0
-    while width <= size:
+    while True:
         if size & width:  # runs of this width make up a part of the size
-            joined = hashes.copy() if joined is None else mix(joined[: len(hashes) - covered] * np.uint64(31) + hashes[covered:])
+            joined = runs.copy() if joined is None else joined[: len(runs) - covered] * _STEPS[0] + runs[covered:]
             covered += width
-        if 2 * width <= size:
-            hashes = mix(hashes[:-width] * np.uint64(width + 2) + hashes[width:]) if len(hashes) > width else hashes[:0]
+        if covered == size:
+            return mix(joined[: max(0, len(data) - size + 1)])
+        runs = runs[:-width] * _STEPS[width.bit_length()] + runs[width:]
         width *= 2
-        if joined is not None and covered == size:
-            break
-    return joined[: max(0, len(data) - size + 1)]
 
 
 def anchors(hashes: np.ndarray, window: int) -> np.ndarray:
-    """The place of the smallest hash in each window, the leftmost of equals."""
+    """The place of the smallest hash (its upper half) in each window, the leftmost of equals."""
     n = len(hashes) - window + 1
-    best, place, width = hashes, np.arange(len(hashes)), 1
+    best = hashes & np.uint64(0xFFFFFFFF << 32) | np.arange(len(hashes), dtype=np.uint64)
+    width = 1
     while 2 * width <= window:
-        right = best[width:] < best[:-width]
-        place = np.where(right, place[width:], place[:-width])
-        best = np.where(right, best[width:], best[:-width])
+        best = np.minimum(best[:-width], best[width:])
         width *= 2
     shift = window - width  # two overlapping powers of two make up the window
-    return np.where(best[shift: shift + n] < best[:n], place[shift: shift + n], place[:n])
+    return (np.minimum(best[:n], best[shift: shift + n]) & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
 def suffix_order(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
