@@ -23,5 +23,5 @@ def encode_labels(col: Column, codes: Mapping, input_type: T.DataType | None = N
     lookup = F.create_map(*pairs)
     hit = F.try_element_at(lookup, col)
     if isinstance(input_type, T.IntegralType):
-        return F.coalesce(hit, col.cast("int")).cast("int")
+        return F.coalesce(hit.cast(input_type), col)
     return hit.cast("int")

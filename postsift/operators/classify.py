@@ -46,22 +46,22 @@ def masked_classifier(feature_cols: list[str], learner, label_col: str = LABEL)
 
 
 ROWS_PER_TRAINING_PARTITION = 250_000
+#: A forest grows many trees per job, so that small tables are spread too: up to so many partitions of 1,000 rows.
+FOREST_PARTITIONS = 32
 
 
 def stable_order(df: DataFrame, key: str = "_unit_id", rows_per_partition: int = ROWS_PER_TRAINING_PARTITION,
-                 min_partitions: int | None = None) -> DataFrame:
+                 spread_to: int = 1) -> DataFrame:
     """Hash-partition by ``key`` and sort within partitions.
 
-    Seeded learners then see the same rows in the same order however the
-    input was split.  There is one partition per ``rows_per_partition`` rows,
-    and at least ``min_partitions`` (default: the cluster's parallelism).
-    Boosting runs several small jobs per round, so on a small table it is
-    fastest with few partitions (``min_partitions=1``); a forest grows many
-    trees per job and wants every core.
+    The number of partitions follows from the number of rows alone, so a
+    seeded learner sees the same rows in the same order on any machine and
+    fits the same model: one partition per ``rows_per_partition`` rows, and on
+    smaller tables one per 1,000 rows up to ``spread_to``.  Boosting runs
+    several small jobs per round and is fastest with few partitions.
     """
-    if min_partitions is None:
-        min_partitions = df.sparkSession.sparkContext.defaultParallelism
-    n = max(min_partitions, -(-df.count() // rows_per_partition))
+    rows = df.count()
+    n = max(1, -(-rows // rows_per_partition), min(spread_to, rows // 1_000))
     return df.repartition(n, key).sortWithinPartitions(key)
 
 

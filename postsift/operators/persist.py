@@ -20,7 +20,7 @@ class TableStateWriter(MLWriter):
     def saveImpl(self, path: str) -> None:
         DefaultParamsWriter.saveMetadata(self.instance, path, self.sparkSession)
         for name, frame in self.instance.state_tables().items():
-            frame.write.mode("overwrite").parquet(os.path.join(path, name))
+            frame.write.parquet(os.path.join(path, name))
 
 
 class TableStateReader(MLReader):

@@ -90,6 +90,9 @@ class TruncatedSVD(Estimator, HasInputCol, HasOutputCol):
         if row is None or row["gram"] is None:
             raise ValueError("no non-NULL vectors to fit")
         flat = np.asarray(row["gram"], dtype=np.float64)
+        # Partition sums arrive in any order; without the last digits the fitted basis doesn't depend on it.
+        unit = float(np.abs(flat).max()) or 1.0
+        flat = np.round(flat / unit, 12) * unit
         d = int(round(np.sqrt(flat.size)))
         basis, singular = top_right_singular_vectors(flat.reshape(d, d), self.getOrDefault(self.k))
         model = TruncatedSVDModel(inputCol=self.getInputCol(), outputCol=self.getOutputCol(),

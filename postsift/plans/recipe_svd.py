@@ -14,20 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..operators.classify import (LABEL, PREDICTION, PROBABILITY, boosted_trees, exact_auc, forest,
+from ..operators.classify import (FOREST_PARTITIONS, LABEL, PREDICTION, PROBABILITY, boosted_trees, exact_auc, forest,
                                   masked_classifier, stable_order)
 from ..operators.columns import LabelEncoder, VectorToColumns
 from ..operators.embedding import WordVectorEmbedder
 from ..operators.svd import TruncatedSVD, gram_entries
 from ..session import materialize, work_dir
-from .common import DataFolder, labelled_splits
+from .common import DataFolder, labelled_splits, training_version
 
 SVD_COLUMNS = [f"svd{i:02d}" for i in range(1, 6)]
 _FITTED: dict = {}
 
 
 def _memo(spark: SparkSession, data_dir: str, kind: str, build):
-    key = (spark.sparkContext.applicationId, data_dir, kind)
+    key = (spark.sparkContext.applicationId, data_dir, kind, training_version(spark, data_dir))
     if key not in _FITTED:
         _FITTED[key] = build()
     return _FITTED[key]
@@ -113,11 +113,10 @@ def _usable(df: DataFrame) -> DataFrame:
 def _fit_classifier(spark: SparkSession, data_dir: str, kind: str, learner_factory):
     def build():
         table = training_table_svd(spark, data_dir)
-        spread = None if kind == "forest" else 1
         # The training rows are small (five doubles and a label); writing them once keeps the text
         # cleaning and vector lookup from running again for every pass of the learner.
         rows = materialize(_usable(table.where(F.col("split") == "train")), "training_rows_svd")
-        train = stable_order(rows, min_partitions=spread).persist()
+        train = stable_order(rows, spread_to=FOREST_PARTITIONS if kind == "forest" else 1).persist()
         try:
             return masked_classifier(SVD_COLUMNS, learner_factory()).fit(train)
         finally:
@@ -153,7 +152,7 @@ def train_relevance_svd(spark: SparkSession, data_dir: str, model_dir: str | Non
     """Fit recipe B on the training split, save the whole model, and report AUC per split."""
     model = relevance_model(spark, data_dir)
     path = model_dir or work_dir(spark, "relevance_model_svd")
-    model.write().overwrite().save(path)
+    model.write().save(path)
     folder = DataFolder(spark, data_dir)
     posts = labelled_splits(folder).select("split", "_unit_id", "is_relevant", "message")
     coded = LabelEncoder(inputCol="is_relevant", outputCol=LABEL).transform(posts)
@@ -182,16 +181,16 @@ def score_live_svd(spark: SparkSession, data_dir: str, output_dir: str | None =
     live = DataFolder(spark, data_dir).live_aligned()
     scored = score_posts(relevance_model(spark, data_dir), live, keep=("_unit_id", "message"))
     path = output_dir or work_dir(spark, "scored_live_svd")
-    scored.write.mode("overwrite").parquet(path)
+    scored.write.parquet(path)
     return spark.read.parquet(path)
 
 
 def save_load_relevance_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Save the fitted recipe-B model, load it in a new session and score hold-out posts with the copy."""
     path = model_dir or work_dir(spark, "relevance_model_copy")
-    relevance_model(spark, data_dir).write().overwrite().save(path)
+    relevance_model(spark, data_dir).write().save(path)
     other = spark.newSession()
-    loaded = PipelineModel.load(path)
+    loaded = PipelineModel.read().session(other).load(path)
     test = DataFolder(other, data_dir).test().select("_unit_id", "message")
     return loaded.transform(test).select("_unit_id", PREDICTION, PROBABILITY)
 
@@ -202,7 +201,7 @@ def filter_relevant_posts(spark: SparkSession, data_dir: str, output_dir: str |
     scored = relevance_model(spark, data_dir).transform(live)
     kept = scored.where(F.col(PREDICTION) == 1.0).select("_unit_id", "category", "topic", "message", PROBABILITY)
     path = output_dir or work_dir(spark, "relevant_posts")
-    kept.write.mode("overwrite").parquet(path)
+    kept.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -256,7 +255,7 @@ def grid_cross_validate(spark: SparkSession, data_dir: str, depths=(6, 10), fold
     train = materialize(_usable(table.where(F.col("split") == "train")), "training_rows_svd")
     train = train.withColumn("fold", fold_of(F.col("_unit_id"), folds))
     train = NullSafeAssembler(inputCols=SVD_COLUMNS, outputCol="features").transform(
-        stable_order(train, min_partitions=1)).persist()
+        stable_order(train)).persist()
     try:
         def fold_auc(depth: int, fold: int) -> float:
             model = boosted_trees(max_depth=depth).setFeaturesCol("features").setLabelCol(LABEL).fit(
@@ -268,13 +267,15 @@ def grid_cross_validate(spark: SparkSession, data_dir: str, depths=(6, 10), fold
         jobs = [(d, f) for d in depths for f in range(folds)]
         with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
             aucs = list(pool.map(lambda job: fold_auc(*job), jobs))
-        metrics = [sum(a for (d, _), a in zip(jobs, aucs) if d == depth) / folds for depth in depths]
-        best = max(range(len(depths)), key=lambda i: (metrics[i], -depths[i]))
+        # A fold whose rows are all of one class has no AUC and doesn't count.
+        known = [[a for (d, _), a in zip(jobs, aucs) if d == depth and a is not None] for depth in depths]
+        metrics = [sum(a) / len(a) if a else float("nan") for a in known]
+        best = max(range(len(depths)), key=lambda i: (metrics[i] if known[i] else -1.0, -depths[i]))
         final = boosted_trees(max_depth=depths[best]).setFeaturesCol("features").setLabelCol(LABEL).fit(train)
     finally:
         train.unpersist()
     path = model_dir or work_dir(spark, "cv_best_gbt")
-    final.write().overwrite().save(path)
+    final.write().save(path)
     rows = [(int(d), float(m), i == best) for i, (d, m) in enumerate(zip(depths, metrics))]
     schema = T.StructType([T.StructField("max_depth", T.IntegerType()), T.StructField("mean_auc", T.DoubleType()),
                            T.StructField("chosen", T.BooleanType())])
