@@ -168,5 +168,10 @@ def judge_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
 
 
 def good_documents(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """The rows of ``docs`` that ``judge_quality`` keeps."""
-    return unpacked(judge_quality(docs, text_col, lang_col).where("kept"), docs.columns)
+    """The rows of ``docs`` that ``judge_quality`` keeps.
+
+    The verdicts are written first: as a filter, the optimizer would copy their
+    long expressions into each place that uses one of the counts.
+    """
+    judged = materialize(judge_quality(docs, text_col, lang_col).select("row", "kept"), "verdicts")
+    return unpacked(judged.where("kept"), docs.columns)
