@@ -3,8 +3,10 @@
 Every document gets ``HASHES`` minima over its shingles.  Bands of
 ``BAND_ROWS`` whole minima bring candidates together; of each minimum only the
 two lowest bits are kept, packed into 64-bit planes, so that two documents'
-likeness is estimated by counting bits.  What passes is compared on the full
-sets.  Two documents of similarity 0.8 share no band with a probability of
+likeness is estimated by counting bits.  A parity sketch of the set then gives
+a sure lower bound of how many shingles two documents don't share, which ends
+most comparisons between edited copies of one text that differ a little too
+much.  What passes is compared on the full sets.  Two documents of similarity 0.8 share no band with a probability of
 3e-7.
 """
 
@@ -26,6 +28,8 @@ HASHES = 192
 BAND_ROWS = 5
 BANDS = HASHES // BAND_ROWS
 PLANES = HASHES // 64
+#: Bits of the parity sketch; it decides best for sets of up to about twice as many shingles.
+PARITY_BITS = 1024
 #: Standard errors below the threshold at which an estimate still leads to a comparison of full sets.
 MARGIN = 5.5
 
@@ -57,14 +61,24 @@ def bit_planes(least: np.ndarray) -> np.ndarray:
     return np.packbits(bits, axis=1).view(np.int64).ravel()
 
 
+def parity_sketch(shingles: np.ndarray) -> np.ndarray:
+    """For each of ``PARITY_BITS`` buckets of shingles, whether it holds an odd number of them, 64 to an integer.
+
+    A shingle in both of two sets changes both sketches alike, so they differ
+    in at most as many bits as there are shingles in one set only.
+    """
+    held = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS)
+    return np.packbits((held & 1).astype(np.uint8)).view(np.int64)
+
+
 def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``id``, ``n_shingles``, a 128-bit digest of the set, band keys and bit planes of each row of (id, text)."""
+    """``id``, ``n_shingles``, a 128-bit digest of the set, band keys, bit planes and parity sketch of each row of (id, text)."""
     ship_package(docs.sparkSession)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "text"):
             words, counts = word_hashes([normal_words(t) for t in texts_of(block, "text")])
-            n, first, second, bands, planes = [], [], [], [], []
+            n, first, second, bands, planes, parity = [], [], [], [], [], []
             for shingles in shingle_hashes(words, counts, shingle_words):
                 n.append(len(shingles))
                 first.append(shingles.sum(dtype=np.uint64))
@@ -72,16 +86,18 @@ def signatures(docs: DataFrame, shingle_words: int) -> DataFrame:
                 least = minima(shingles)
                 bands.append(band_keys(least) if n[-1] else np.zeros(0, np.int64))
                 planes.append(bit_planes(least))
+                parity.append(parity_sketch(shingles))
             ends = np.concatenate([[0], np.cumsum([len(b) for b in bands])]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [block.column("id"), pa.array(n, pa.int64()),
                  *(pa.array(np.array(x, np.uint64).view(np.int64)) for x in (first, second)),
                  pa.ListArray.from_arrays(ends, np.concatenate(bands)),
-                 pa.ListArray.from_arrays(np.arange(len(n) + 1, dtype=np.int32) * 2 * PLANES, np.concatenate(planes))],
-                ["id", "n_shingles", "digest_a", "digest_b", "bands", "planes"])
+                 *(pa.ListArray.from_arrays(np.arange(len(n) + 1, dtype=np.int32) * len(x[0]), np.concatenate(x))
+                   for x in (planes, parity))],
+                ["id", "n_shingles", "digest_a", "digest_b", "bands", "planes", "parity"])
 
     return docs.mapInArrow(sign, "id long, n_shingles long, digest_a long, digest_b long, "
-                                 "bands array<long>, planes array<long>")
+                                 "bands array<long>, planes array<long>, parity array<long>")
 
 
 def estimated_likeness(a: str, b: str):
@@ -93,12 +109,15 @@ def estimated_likeness(a: str, b: str):
     return 1 - differ * (4 / 3 / HASHES)
 
 
-def _similar(a: str, b: str, threshold: float):
-    """Whether set sizes and estimate leave it possible that two rows reach the threshold."""
+def _similar(a: str, b: str, threshold_percent: int):
+    """Whether set sizes, estimate and parity sketches leave it possible that two rows reach the threshold."""
+    threshold = threshold_percent / 100
     agree = threshold + (1 - threshold) / 4
     lowest = threshold - MARGIN * (4 / 3) * (agree * (1 - agree) / HASHES) ** 0.5
     sizes = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
-    return (F.least(*sizes) >= threshold * F.greatest(*sizes)) & (estimated_likeness(a, b) >= lowest)
+    unshared = sum(F.bit_count(F.col(f"{a}.parity")[i].bitwiseXOR(F.col(f"{b}.parity")[i])) for i in range(PARITY_BITS // 64))
+    return ((100 * F.least(*sizes) >= threshold_percent * F.greatest(*sizes)) & (estimated_likeness(a, b) >= lowest)
+            & (unshared * (100 + threshold_percent) <= (sizes[0] + sizes[1]) * (100 - threshold_percent)))
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, threshold_percent: int) -> DataFrame:
@@ -152,7 +171,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     first = known.groupBy(*equal).agg(F.min("id").alias("first"))
     copies = materialize(known.select("id", *equal).join(first, equal).select("id", "first").distinct(), "copies")
     alone = known.join(copies.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
-    features = alone.select("id", "n_shingles", "planes")
+    features = alone.select("id", "n_shingles", "planes", "parity")
 
     members = alone.select("id", F.explode("bands").alias("band"))
     shared = (members.groupBy("band").agg(F.min("id").alias("head"), F.max("id").alias("last"))
@@ -163,7 +182,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def linked(pairs: DataFrame) -> DataFrame:
         likely = (pairs.join(features.alias("x"), F.col("a") == F.col("x.id"))
                   .join(features.alias("y"), F.col("b") == F.col("y.id"))
-                  .where(_similar("x", "y", threshold_percent / 100)).select("a", "b"))
+                  .where(_similar("x", "y", threshold_percent)).select("a", "b"))
         return materialize(confirmed(materialize(likely, "candidates"), texts, shingle_words, threshold_percent), "links")
 
     def placed(links: DataFrame) -> DataFrame:
@@ -187,7 +206,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     x, y = open_rows.alias("x"), open_rows.alias("y")
     across = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.id") > F.col("y.id"))
                     & (F.col("x.component") != F.col("y.component")) & (F.col("y.id") != F.col("y.head"))
-                    & _similar("x", "y", threshold_percent / 100))
+                    & _similar("x", "y", threshold_percent))
     across = across.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
     more = confirmed(materialize(across.distinct(), "candidates"), texts, shingle_words, threshold_percent)
 
