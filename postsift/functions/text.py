@@ -54,14 +54,13 @@ def _interleave(text: Column, pattern: str, rewrite) -> Column:
     Spark has no regexp_replace with a callback, so the text is cut into the
     pieces between matches (``split``) and the matches themselves
     (``regexp_extract_all``); both walk the text with the same Java matcher, so
-    piece i precedes match i.  The rewritten matches are zipped back in.
+    piece i precedes match i.  The rewritten matches are zipped back in; the
+    last piece has no match after it.  Each list is named once, since Spark
+    computes an expression anew wherever it stands.
     """
     pieces = F.split(text, pattern, -1)
-    matches = F.regexp_extract_all(text, F.lit(pattern), 0)
-    rewritten = F.transform(matches, rewrite)
-    head = F.slice(pieces, 1, F.size(matches))
-    body = F.array_join(F.zip_with(head, rewritten, lambda p, r: F.concat(p, r)), "")
-    return F.concat(body, F.element_at(pieces, -1))
+    rewritten = F.transform(F.regexp_extract_all(text, F.lit(pattern), 0), rewrite)
+    return F.array_join(F.zip_with(pieces, rewritten, lambda p, r: F.concat(p, F.coalesce(r, F.lit("")))), "")
 
 
 # --------------------------------------------------------------------------- repair
