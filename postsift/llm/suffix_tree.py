@@ -1,17 +1,16 @@
-"""Language-model scoring with a probabilistic suffix tree.
-
-The model spells a text letter by letter (UTF-8 bytes, A-Z in lower case, one
-space after each word, one end).  The next letter's distribution depends on the
-longest context, up to ``DEPTH`` letters, that the tree holds.  A context is in
-the tree if it is frequent enough and its distribution diverges from that of
-the context one letter shorter.  Distributions are smoothed with those of the
-shorter contexts, in proportion to how many different letters followed.
-A word's probability is its own share in the training texts, smoothed in the
-same way with the probability of its spelling.
-
-Counts are summed by Spark over all training texts.  ``MIN_SHARE`` bounds the
-tree, whatever the corpus: there are at most 1 / MIN_SHARE frequent
-continuations of each length, and only these reach the driver and the workers.
+"""Language-model scoring with a probabilistic suffix tree over words.
+
+The next word's distribution depends on the longest run of words before it, up
+to ``DEPTH``, that the tree holds as a context.  A run is in the tree if it is
+frequent enough and its distribution diverges from that of the run without its
+first word.  Each distribution gives a part of its mass to that shorter run's.
+At the root stand the words' own shares; one symbol stands for all words that
+no training text holds, with the share of words seen once.
+
+Counts are summed by Spark over all training texts, one length of runs after
+the other, since a run can't be more frequent than its parts.  ``MIN_SHARE``
+bounds the tree, whatever the corpus: at most 1 / MIN_SHARE runs of each length
+reach the driver and the workers.  Rarer words are joined.
 """
 
 from __future__ import annotations
@@ -27,114 +26,122 @@ from ..session import materialize, ship_package
 from .frames import text_blocks, texts_of
 from .hashing import mix, normal_words, word_hashes
 
-DEPTH = 5
-#: Least share of all letters that a context with its next letter must have to be in the tree.
+#: Words in the longest contexts.
+DEPTH = 2
+#: Least share of all words that a run of words must have to be in the tree; it must occur twice in any case.
 MIN_SHARE = 2.0 ** -20
-#: Least gain, in nats per letter of the whole corpus, for which a longer context is worth keeping.
-MIN_DIVERGENCE = 1e-9
-#: Least share of all words from which on a word's count is sent to the workers; rarer ones are joined.
-FREQUENT_WORD = 2.0 ** -19
-
-_START, _END = b"\0", b"\1"
-_PLAIN = bytes([2, 2]) + bytes(range(2, 256))  # letters that aren't text must not look like a start or end
-#: Stands for the end of a text among the hashes of words.
-END_WORD = np.uint64(1)
+#: Least gain, in nats each time a context occurs, for which the longer context is worth keeping.
+MIN_DIVERGENCE = 0.01
+#: Taken from the count of each run for what hasn't been seen after its context.
+DISCOUNT = 0.75
 
+#: Stands for the end of a text among the hashes of words, and as a context for the start of the next.
+END_WORD = np.uint64(1)
 
-def spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Every letter of the texts with the ``DEPTH`` letters before it, as an integer, and where each text begins."""
-    parts = [w.translate(_PLAIN) + b" " + _END if w else _END for w in words]
-    letters = np.frombuffer(_START * DEPTH + (_START * DEPTH).join(parts), np.uint8)
-    grams = np.zeros(len(letters) - DEPTH, np.uint64)
-    for k in range(DEPTH + 1):
-        grams |= letters[k: k + len(grams)].astype(np.uint64) << np.uint64(8 * (DEPTH - k))
-    sizes = np.array([len(p) for p in parts], np.int64)
-    starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    return grams[letters[DEPTH:] != 0], starts
 
+def tokens_of(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of a block's texts, an end before the first text and after each, and each text's tokens."""
+    words, counts = word_hashes([normal_words(t) for t in texts_of(block, "text")])
+    return np.insert(words, np.append(0, np.cumsum(counts)), END_WORD), counts + 1
 
-def corpus_counts(docs: DataFrame) -> DataFrame:
-    """How often each word (``kind`` 0, by hash) and each run of letters (``kind`` 1) occurs in (text)."""
-    ship_package(docs.sparkSession)
 
+def word_counts(docs: DataFrame) -> DataFrame:
+    """How often each word, by its hash ``key``, occurs in (text); ends are counted as words."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "text"):
-            words = [normal_words(t) for t in texts_of(block, "text")]
-            hashes, _ = word_hashes(words)
-            keys, n = np.unique(hashes, return_counts=True)
-            grams, m = np.unique(spelled(words)[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(np.array([0, 1], np.int8), [len(keys) + 1, len(grams)])),
-                 pa.array(np.concatenate([[END_WORD], keys, grams]).view(np.int64)),
-                 pa.array(np.concatenate([[len(words)], n, m]).astype(np.int64))], ["kind", "key", "n"])
+            keys, n = np.unique(tokens_of(block)[0][1:], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
 
-    counted = docs.select("text").mapInArrow(count, "kind byte, key long, n long")
-    return counted.groupBy("kind", "key").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-class SuffixTree:
-    """Log-probabilities of letters after the contexts of the tree, as sorted arrays by context length."""
-
-    def __init__(self, grams: list[np.ndarray], counts: list[np.ndarray]):
-        """``grams[d]``: sorted runs of d context letters and the next one; ``counts[d]``: how often each occurs."""
-        self.grams, self.scores = [], []
-        self.contexts, self.rest = [], []
-        total = float(counts[0].sum()) if len(counts[0]) else 1.0
-        for d, (keys, n) in enumerate(zip(grams, counts)):
-            contexts, first, seen = np.unique(keys >> np.uint64(8), return_index=True, return_counts=True)
-            if not len(keys):
-                sums = np.zeros(0)
-            else:
-                sums = np.add.reduceat(n, first).astype(float)
-            shorter = self.log_shares(keys & np.uint64((1 << (8 * d)) - 1), d - 1) if d else np.full(len(keys), -np.log(256.0))
-            weight = np.repeat(seen / (sums + seen), seen)
-            share = (1 - weight) * n / np.repeat(sums, seen) + weight * np.exp(shorter)
-            keep = np.ones(len(contexts), bool)
-            if d and len(keys):
-                gain = np.add.reduceat(n * (np.log(share) - shorter), first) / total
-                keep = gain >= MIN_DIVERGENCE
-            kept = np.repeat(keep, seen)
-            self.grams.append(keys[kept])
-            self.scores.append(np.log(share[kept]))
-            self.contexts.append(contexts[keep])
-            self.rest.append(np.log(seen / (sums + seen))[keep])
-
-    def log_shares(self, grams: np.ndarray, depth: int = DEPTH) -> np.ndarray:
-        """The natural logarithm of each last letter's probability after the letters before it."""
-        out = np.zeros(len(grams))
-        left = np.arange(len(grams))
-        for d in range(depth, -1, -1):
-            keys = grams[left] & np.uint64((1 << (8 * (d + 1))) - 1)
-            at, found = _find(self.grams[d], keys)
-            out[left[found]] += self.scores[d][at[found]]
-            left, keys = left[~found], keys[~found]
-            at, known = _find(self.contexts[d], keys >> np.uint64(8))
-            out[left[known]] += self.rest[d][at[known]]
-        out[left] -= np.log(256.0)
-        return out
-
-
-def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each key stands in a sorted table, and whether it does."""
+def _find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where each key stands in a sorted table, or -1."""
     if not len(table):
-        return np.zeros(len(keys), np.int64), np.zeros(len(keys), bool)
+        return np.full(len(keys), -1)
     at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
-    return at, table[at] == keys
+    return np.where(table[at] == keys, at, -1)
 
 
-def fit_suffix_tree(counts: DataFrame) -> SuffixTree:
-    """The tree over the letter runs of ``corpus_counts``."""
-    runs = counts.where("kind = 1")
-    least = (runs.agg(F.sum("n")).first()[0] or 0) * MIN_SHARE
-    grams, sums = [], []
-    for d in range(DEPTH + 1):
-        key = F.col("key").bitwiseAND(F.lit((1 << (8 * (d + 1))) - 1))
-        rows = runs.groupBy(key.alias("key")).agg(F.sum("n").alias("n")).where(F.col("n") >= least).toArrow()
-        keys = rows.column("key").to_numpy().view(np.uint64)
-        order = np.argsort(keys)
-        grams.append(keys[order])
-        sums.append(rows.column("n").to_numpy()[order])
-    return SuffixTree(grams, sums)
+class SuffixTree:
+    """Runs of words by length, each as the number of the run without its last word and the number of that word."""
+
+    def __init__(self, words: np.ndarray, counts: np.ndarray, log_shares: np.ndarray):
+        """``words``: sorted hashes of the frequent words; ``log_shares``: their logarithmic shares at the root."""
+        self.runs, self.counts, self.scores = [words], [counts], [log_shares]
+        self.rest: list[np.ndarray] = []  # by context: the logarithm of what it leaves to the shorter one
+        self._shorter: list[np.ndarray] = [np.zeros(0, np.int64)]
+
+    def longer_runs(self, tokens: np.ndarray, found: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For runs one word longer than the last of ``found``: each place's context, and the places and keys of those
+        whose parts are all in the tree."""
+        context = np.append(-1, found[-1][:-1])
+        if len(found) > 1:
+            context[1:][tokens[:-1] == END_WORD] = -1  # a text doesn't depend on the one before it
+        places = np.flatnonzero((context >= 0) & (found[0] >= 0) & (found[-1] >= 0))
+        return context, places, context[places] << 32 | found[0][places]
+
+    def find_runs(self, tokens: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+        """The numbers of the runs that end at each token, by length, and the token's logarithmic probability.
+
+        A word that isn't among the frequent ones lacks its share at the root.
+        """
+        found = [_find(self.runs[0], tokens)]
+        score = np.where(found[0] >= 0, np.append(self.scores[0], 0.0)[found[0]], 0.0)
+        for runs, scores, rest in zip(self.runs[1:], self.scores[1:], self.rest):
+            context, places, keys = self.longer_runs(tokens, found)
+            at = np.full(len(tokens), -1)
+            at[places] = _find(runs, keys)
+            score += np.append(rest, 0.0)[context]
+            known = np.flatnonzero(at >= 0)
+            score[known] = scores[at[known]]
+            found.append(at)
+        return found, score
+
+    def grow(self, runs: np.ndarray, counts: np.ndarray) -> None:
+        """Add the sorted keys of all frequent runs one word longer than those so far."""
+        context, word = runs >> 32, runs & 0xFFFFFFFF
+        shorter = word if len(self.runs) == 1 else _find(self.runs[-1], self._shorter[-1][context] << 32 | word)
+        before = self.scores[-1][shorter]
+        total = self.counts[-1].astype(float)
+        listed = np.bincount(context, counts, len(total))
+        kinds = np.bincount(context, minlength=len(total))
+        rest = 1 - (listed - DISCOUNT * kinds) / total
+        score = np.log((counts - DISCOUNT) / total[context] + rest[context] * np.exp(before))
+        gain = np.bincount(context, counts * (score - before), len(total)) + (total - listed) * np.log(rest)
+        keep = (kinds > 0) & (gain >= MIN_DIVERGENCE * total)
+        self.rest.append(np.where(keep, np.log(rest), 0.0))
+        self.runs.append(runs)
+        self.counts.append(counts)
+        self.scores.append(np.where(keep[context], score, before))
+        self._shorter.append(shorter)
+
+
+def _sorted_counts(counts: DataFrame, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    rows = counts.select("key", "n").toArrow()
+    keys = rows.column("key").to_numpy().view(kind)
+    order = np.argsort(keys)
+    return keys[order], rows.column("n").to_numpy()[order]
+
+
+def fit_suffix_tree(docs: DataFrame, words: DataFrame, total: int, unseen: float) -> SuffixTree:
+    """The tree of (text), whose ``word_counts`` are ``words``; ``unseen`` is the share of words not seen in training."""
+    least = max(2.0, total * MIN_SHARE)
+    frequent, counts = _sorted_counts(words.where((F.col("n") >= least) | (F.col("key") == int(END_WORD))), np.uint64)
+    tree = SuffixTree(frequent, counts, np.log((1 - unseen) * counts / max(total, 1)))
+    for _ in range(DEPTH):
+        shared = docs.sparkSession.sparkContext.broadcast(tree)
+
+        def count(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
+            for block in text_blocks(batches, "text"):
+                tokens, _ = tokens_of(block)
+                keys = shared.value.longer_runs(tokens, shared.value.find_runs(tokens)[0])[2]
+                keys, n = np.unique(keys, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
+
+        runs = docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+        tree.grow(*_sorted_counts(runs.where(F.col("n") >= least), np.int64))
+    return tree
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -144,66 +151,50 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     lower case (A-Z) between ASCII white space, and one end.  Returns the id,
     ``n_tokens``, ``n_known`` (tokens that occur in training texts),
     ``train_tokens``, ``base_score`` (from word frequencies, 0.1 added to each)
-    and ``score`` (from the tree).
+    and ``score`` (from the tree).  Both treat all words that no training text
+    holds as one symbol.
 
     A null or empty text is its end alone.  Rows that share an id are scored as
-    one document: their numbers add up.  With no training rows every letter is
-    equally likely.  Other columns are not returned.
+    one document: their numbers add up.  With no training rows every token is
+    unknown, with a probability of one half.  Other columns are not returned.
     """
+    ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
-    counts = materialize(corpus_counts(rows.where("training")), "corpus-counts")
-    words = counts.where("kind = 0")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    frequent = words.where(F.col("n") >= total * FREQUENT_WORD).toArrow()
-    keys = frequent.column("key").to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (fit_suffix_tree(counts), keys[order], frequent.column("n").to_numpy()[order]))
-    prior = max(distinct, 1)
+    words = materialize(word_counts(rows.where("training")), "word-counts")
+    total, distinct, once = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
+    unseen = (once + 0.5) / (total + 1)
+    shared = docs.sparkSession.sparkContext.broadcast(fit_suffix_tree(rows.where("training"), words, total, unseen))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, known, counted = shared.value
+        tree = shared.value
+        base_scores = np.log10(tree.counts[0] + 0.1)
         for block in text_blocks(batches, "text"):
-            texts = [normal_words(t) for t in texts_of(block, "text")]
-            grams, starts = spelled(texts)
-            order = np.argsort(grams)
-            ordered = grams[order]
-            new = np.append(True, ordered[1:] != ordered[:-1])
-            letters = np.empty(len(grams))
-            letters[order] = tree.log_shares(ordered[new])[np.cumsum(new) - 1]
-            token_starts = np.unique(np.append(starts, np.flatnonzero(grams & np.uint64(255) == 32) + 1))
-            spelling = np.exp(np.add.reduceat(letters, token_starts))
-
-            hashes, n_words = word_hashes(texts)
-            doc = np.repeat(np.arange(len(texts)), n_words + 1)
-            ends = np.cumsum(n_words + 1) - 1
-            tokens = np.insert(hashes, ends - np.arange(len(texts)), END_WORD)
-            at, found = _find(known, tokens)
-            n = counted[at[found]]
-            total_of = lambda x: np.bincount(doc[found], x, len(texts)).astype(float)
-            base, scores = total_of(np.log10(n + 0.1)), total_of(np.log10(n + prior * spelling[found]))
-            seen = np.bincount(doc[found], minlength=len(texts))
-            rare, rare_doc = tokens[~found], doc[~found]
-            own = mix(np.arange(len(texts), dtype=np.uint64) + rare.sum(dtype=np.uint64))  # spreads rows that need no count
-            zeros = np.zeros(len(rare))
+            tokens, n_tokens = tokens_of(block)
+            found, scores = tree.find_runs(tokens)
+            tokens, at, scores = tokens[1:], found[0][1:], scores[1:] / np.log(10)
+            doc = np.repeat(np.arange(len(n_tokens)), n_tokens)
+            known = at >= 0
+            base = np.bincount(doc[known], base_scores[at[known]], len(n_tokens)).astype(float)
+            rare, rare_doc = tokens[~known], doc[~known]
+            own = mix(np.arange(len(n_tokens), dtype=np.uint64) + rare.sum(dtype=np.uint64))  # spreads rows that need no count
+            numbers = (n_tokens, np.bincount(doc[known], minlength=len(n_tokens)), base, np.bincount(doc, scores, len(n_tokens)))
+            zeros = np.zeros(len(rare), np.int64)
             yield pa.RecordBatch.from_arrays(
-                [block.column("id").take(pa.array(np.append(np.arange(len(texts)), rare_doc))),
-                 pa.array(np.append(own, rare).view(np.int64)), pa.array(np.append(seen * 0, zeros + 1) > 0),
-                 *(pa.array(np.append(x, zeros).astype(np.int64)) for x in (n_words + 1, seen)),
-                 pa.array(np.append(base, zeros)), pa.array(np.append(scores, spelling[~found]))],
+                [block.column("id").take(pa.array(np.append(np.arange(len(n_tokens)), rare_doc))),
+                 pa.array(np.append(own, rare).view(np.int64)), pa.array(np.arange(len(n_tokens) + len(rare)) >= len(n_tokens)),
+                 *(pa.array(np.append(x, zeros.astype(x.dtype))) for x in numbers)],
                 ["id", "key", "rare", "n_tokens", "n_known", "base", "score"])
 
     id_type = rows.schema["id"].dataType.simpleString()
     parts = rows.select("id", "text").mapInArrow(
         score, f"id {id_type}, key long, rare boolean, n_tokens long, n_known long, base double, score double")
     parts = parts.join(words.select("key", "n"), "key", "left")
-    n = F.coalesce("n", F.lit(0))
-    base = F.when(F.col("rare"), F.log10(n + 0.1)).otherwise(F.col("base"))
-    score_sum = F.when(F.col("rare"), F.log10(n + prior * F.col("score"))).otherwise(F.col("score"))
-    known = F.when(F.col("rare"), F.col("n").isNotNull().cast("long")).otherwise(F.col("n_known"))
-    sums = parts.groupBy("id").agg(F.sum("n_tokens").alias("n_tokens"), F.sum(known).alias("n_known"), F.sum(base).alias("base"),
-                                   F.sum(score_sum).alias("score"))
-    mass, score_mass = float(np.log10(total + 0.1 * (distinct + 1))), float(np.log10(total + prior))
+    rare = F.col("rare")
+    root = F.log10(F.coalesce(F.col("n") * ((1 - unseen) / max(total, 1)), F.lit(unseen)))
+    sums = parts.groupBy("id").agg(
+        F.sum("n_tokens").alias("n_tokens"), F.sum(F.when(rare, F.col("n").isNotNull().cast("long")).otherwise(F.col("n_known"))).alias("n_known"),
+        F.sum(F.when(rare, F.log10(F.coalesce("n", F.lit(0)) + 0.1)).otherwise(F.col("base"))).alias("base"),
+        F.sum(F.when(rare, root).otherwise(F.col("score"))).alias("score"))
+    mass = float(np.log10(total + 0.1 * (distinct + 1)))
     return sums.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
-                       (F.col("base") - F.col("n_tokens") * mass).alias("base_score"),
-                       (F.col("score") - F.col("n_tokens") * score_mass).alias("score"))
+                       (F.col("base") - F.col("n_tokens") * mass).alias("base_score"), "score")
