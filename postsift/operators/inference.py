@@ -1,25 +1,13 @@
-"""Pretrained-model stages: sentence embeddings and zero-shot topic probability.
+"""Sentence vectors and topic probabilities from the words of whole texts.
 
-Both stages take a *backend*:
-
-- ``onnx``: a user-supplied ONNX model and a ``tokenizers`` JSON file, run
-  with ``onnxruntime`` in Arrow batches (``pandas_udf``).  The session is
-  created once per Python worker and reused for every batch; texts are
-  truncated to ``maxLength`` tokens.  Sentence vectors are the masked mean of
-  the token states; the zero-shot probability is
-  1 / (1 + exp(contradiction - entailment)) from the NLI logits of
-  (text, hypothesis).
-- offline stand-ins that need no model, so the Spark job can be run and
-  tested anywhere: ``hashed`` sentence vectors (L2-normalised hashed token
-  counts, JVM-side ``HashingTF``) and ``keyword`` zero-shot logits (how many
-  of the text's tokens are keywords of the topic label).  They exercise the
-  pipeline, not language understanding.
+No pretrained model is needed: sentence vectors are L2-normalised hashed token
+counts, and a topic's probability follows from how many of a text's tokens are
+keywords of the topic.  Both are Spark expressions and read texts of any length.
+They know words, not meanings.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark import keyword_only
 from pyspark.ml import Transformer
 from pyspark.ml.feature import HashingTF
@@ -29,163 +17,59 @@ from pyspark.ml.param.shared import HasInputCol, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.vectors import unit_vector
-from ..session import ship_package
 from .columns import require_columns
 from .embedding import tokens
 
-_SESSIONS: dict = {}
-
-
-def _onnx_session(model_path: str, tokenizer_path: str, max_length: int):
-    """One onnxruntime session and tokenizer per Python worker and model."""
-    key = (model_path, tokenizer_path, max_length)
-    if key not in _SESSIONS:
-        import onnxruntime
-        from tokenizers import Tokenizer
-
-        tok = Tokenizer.from_file(tokenizer_path)
-        tok.enable_truncation(max_length)
-        tok.enable_padding()
-        _SESSIONS[key] = (onnxruntime.InferenceSession(model_path, providers=["CPUExecutionProvider"]), tok)
-    return _SESSIONS[key]
-
-
-def _feeds(session, encodings):
-    ids = np.array([e.ids for e in encodings], dtype=np.int64)
-    mask = np.array([e.attention_mask for e in encodings], dtype=np.int64)
-    names = {i.name for i in session.get_inputs()}
-    feeds = {"input_ids": ids, "attention_mask": mask}
-    if "token_type_ids" in names:
-        feeds["token_type_ids"] = np.array([e.type_ids for e in encodings], dtype=np.int64)
-    return {k: v for k, v in feeds.items() if k in names}, mask
-
-
-def onnx_sentence_vectors(texts: pd.Series, model_path: str, tokenizer_path: str, max_length: int) -> pd.Series:
-    session, tok = _onnx_session(model_path, tokenizer_path, max_length)
-    present = texts.notna().to_numpy()
-    out = [None] * len(texts)
-    idx = np.nonzero(present)[0]
-    if len(idx):
-        feeds, mask = _feeds(session, tok.encode_batch([texts.iloc[i] for i in idx]))
-        states = session.run(None, feeds)[0]
-        m = mask[:, :, None].astype(np.float64)
-        pooled = (states * m).sum(1) / np.clip(m.sum(1), 1e-9, None)
-        for j, i in enumerate(idx):
-            out[i] = pooled[j].tolist()
-    return pd.Series(out, index=texts.index, dtype=object)
-
-
-def onnx_entailment_logits(texts: pd.Series, hypotheses: pd.Series, model_path: str, tokenizer_path: str,
-                           max_length: int, entail_index: int, contra_index: int) -> pd.Series:
-    session, tok = _onnx_session(model_path, tokenizer_path, max_length)
-    present = (texts.notna() & hypotheses.notna()).to_numpy()
-    out = [None] * len(texts)
-    idx = np.nonzero(present)[0]
-    if len(idx):
-        pairs = [(texts.iloc[i], hypotheses.iloc[i]) for i in idx]
-        feeds, _ = _feeds(session, tok.encode_batch(pairs))
-        logits = session.run(None, feeds)[0]
-        for j, i in enumerate(idx):
-            out[i] = [float(logits[j, entail_index]), float(logits[j, contra_index])]
-    return pd.Series(out, index=texts.index, dtype=object)
-
 
 class SentenceEncoder(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
     """Append one dense vector per text (array<double>); NULL text gives NULL."""
 
-    backend = Param(Params._dummy(), "backend", "'hashed' (offline stand-in) or 'onnx'", TypeConverters.toString)
-    dim = Param(Params._dummy(), "dim", "vector length of the hashed backend", TypeConverters.toInt)
-    modelPath = Param(Params._dummy(), "modelPath", "ONNX model file", TypeConverters.toString)
-    tokenizerPath = Param(Params._dummy(), "tokenizerPath", "tokenizers JSON file", TypeConverters.toString)
-    maxLength = Param(Params._dummy(), "maxLength", "tokens kept per text", TypeConverters.toInt)
+    dim = Param(Params._dummy(), "dim", "vector length", TypeConverters.toInt)
 
     @keyword_only
-    def __init__(self, *, inputCol="message_norm", outputCol="sentence_vector", backend="hashed", dim=256,
-                 modelPath=None, tokenizerPath=None, maxLength=256):
+    def __init__(self, *, inputCol="message_norm", outputCol="sentence_vector", dim=256):
         super().__init__()
-        self._setDefault(inputCol="message_norm", outputCol="sentence_vector", backend="hashed", dim=256,
-                         maxLength=256)
+        self._setDefault(inputCol="message_norm", outputCol="sentence_vector", dim=256)
         self._set(**self._input_kwargs)
 
     def _transform(self, df: DataFrame) -> DataFrame:
         name, out = self.getInputCol(), self.getOutputCol()
         require_columns(df, [name])
-        if self.getOrDefault(self.backend) == "hashed":
-            dim = self.getOrDefault(self.dim)
-            words = F.transform(tokens(F.col(name)), lambda t: F.lower(t))
-            with_tokens = df.withColumn("_tokens", F.coalesce(words, F.array().cast("array<string>")))
-            hashed = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=dim).transform(with_tokens)
-            unit = unit_vector(vector_to_array(F.col("_tf")))
-            return hashed.withColumn(out, F.when(F.col(name).isNotNull(), unit)).drop("_tokens", "_tf")
-        if self.getOrDefault(self.backend) == "onnx":
-            ship_package(df.sparkSession)
-            model, tok, length = (self.getOrDefault(self.modelPath), self.getOrDefault(self.tokenizerPath),
-                                  self.getOrDefault(self.maxLength))
-
-            @F.pandas_udf(T.ArrayType(T.DoubleType()))
-            def encode(texts: pd.Series) -> pd.Series:
-                return onnx_sentence_vectors(texts, model, tok, length)
-
-            return df.withColumn(out, encode(F.col(name)))
-        raise ValueError(f"unknown backend {self.getOrDefault(self.backend)!r}")
+        words = F.transform(tokens(F.col(name)), lambda t: F.lower(t))
+        with_tokens = df.withColumn("_tokens", F.coalesce(words, F.array().cast("array<string>")))
+        hashed = HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=self.getOrDefault(self.dim)).transform(with_tokens)
+        unit = unit_vector(vector_to_array(F.col("_tf")))
+        return hashed.withColumn(out, F.when(F.col(name).isNotNull(), unit)).drop("_tokens", "_tf")
 
 
 class ZeroShotScorer(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
-    """Append the probability that each text is about its topic label, by entailment against contradiction.
+    """Append the probability that each text is about a topic; NULL text gives NULL.
 
-    ``hypothesisCol`` holds the hypothesis text (the label put into its
-    template); ``keywordsCol`` holds the label's keywords for the offline
-    ``keyword`` backend.
+    The topic is given by its keywords: the same ones for all rows
+    (``keywords``), or each row's own in ``keywordsCol``.
     """
 
-    backend = Param(Params._dummy(), "backend", "'keyword' (offline stand-in) or 'onnx'", TypeConverters.toString)
-    hypothesisCol = Param(Params._dummy(), "hypothesisCol", "hypothesis text column", TypeConverters.toString)
-    keywordsCol = Param(Params._dummy(), "keywordsCol", "label keyword array column", TypeConverters.toString)
-    scale = Param(Params._dummy(), "scale", "logit per keyword hit (keyword backend)", TypeConverters.toFloat)
-    modelPath = Param(Params._dummy(), "modelPath", "ONNX NLI model file", TypeConverters.toString)
-    tokenizerPath = Param(Params._dummy(), "tokenizerPath", "tokenizers JSON file", TypeConverters.toString)
-    maxLength = Param(Params._dummy(), "maxLength", "tokens kept per pair", TypeConverters.toInt)
-    entailmentIndex = Param(Params._dummy(), "entailmentIndex", "logit index of entailment", TypeConverters.toInt)
-    contradictionIndex = Param(Params._dummy(), "contradictionIndex", "logit index of contradiction",
-                               TypeConverters.toInt)
+    keywords = Param(Params._dummy(), "keywords", "keywords of one topic for all rows", TypeConverters.toListString)
+    keywordsCol = Param(Params._dummy(), "keywordsCol", "keyword array column", TypeConverters.toString)
+    scale = Param(Params._dummy(), "scale", "weight of keyword hits in the logit", TypeConverters.toFloat)
 
     @keyword_only
-    def __init__(self, *, inputCol="message_norm", outputCol="mnli_proba", backend="keyword",
-                 hypothesisCol="hypothesis", keywordsCol="label_keywords", scale=2.0, modelPath=None,
-                 tokenizerPath=None, maxLength=512, entailmentIndex=2, contradictionIndex=0):
+    def __init__(self, *, inputCol="message_norm", outputCol="mnli_proba", keywords=None, keywordsCol="label_keywords", scale=2.0):
         super().__init__()
-        self._setDefault(inputCol="message_norm", outputCol="mnli_proba", backend="keyword",
-                         hypothesisCol="hypothesis", keywordsCol="label_keywords", scale=2.0, maxLength=512,
-                         entailmentIndex=2, contradictionIndex=0)
+        self._setDefault(inputCol="message_norm", outputCol="mnli_proba", keywordsCol="label_keywords", scale=2.0)
         self._set(**self._input_kwargs)
 
     def _transform(self, df: DataFrame) -> DataFrame:
         name, out = self.getInputCol(), self.getOutputCol()
-        backend = self.getOrDefault(self.backend)
-        if backend == "keyword":
-            kw = self.getOrDefault(self.keywordsCol)
-            require_columns(df, [name, kw])
-            words = F.transform(tokens(F.col(name)), lambda t: F.lower(t))
-            hits = F.size(F.filter(words, lambda t: F.array_contains(F.col(kw), t)))
-            entail = F.lit(self.getOrDefault(self.scale)) * F.log1p(hits.cast("double")) - F.lit(1.0)
-            logits = F.array(entail, F.lit(0.0))
-        elif backend == "onnx":
-            hyp = self.getOrDefault(self.hypothesisCol)
-            require_columns(df, [name, hyp])
-            ship_package(df.sparkSession)
-            args = (self.getOrDefault(self.modelPath), self.getOrDefault(self.tokenizerPath),
-                    self.getOrDefault(self.maxLength), self.getOrDefault(self.entailmentIndex),
-                    self.getOrDefault(self.contradictionIndex))
-
-            @F.pandas_udf(T.ArrayType(T.DoubleType()))
-            def nli(texts: pd.Series, hypotheses: pd.Series) -> pd.Series:
-                return onnx_entailment_logits(texts, hypotheses, *args)
-
-            logits = nli(F.col(name), F.col(hyp))
+        if self.isSet(self.keywords):
+            require_columns(df, [name])
+            known = F.array(*(F.lit(k.lower()) for k in self.getOrDefault(self.keywords))).cast("array<string>")
         else:
-            raise ValueError(f"unknown backend {backend!r}")
-        prob = 1.0 / (1.0 + F.exp(logits[1] - logits[0]))
-        return df.withColumn(out, F.when(F.col(name).isNotNull(), prob))
+            require_columns(df, [name, self.getOrDefault(self.keywordsCol)])
+            known = F.col(self.getOrDefault(self.keywordsCol))
+        words = F.transform(tokens(F.col(name)), lambda t: F.lower(t))
+        hits = F.size(F.filter(words, lambda t: F.array_contains(known, t)))
+        logit = F.lit(self.getOrDefault(self.scale)) * F.log1p(hits.cast("double")) - F.lit(1.0)
+        return df.withColumn(out, F.when(F.col(name).isNotNull(), 1.0 / (1.0 + F.exp(-logit))))

@@ -1,4 +1,4 @@
-"""The offline sentence encoder and zero-shot stand-ins: shapes, NULL handling, determinism."""
+"""The sentence encoder and the topic scorer: shapes, NULL handling, determinism."""
 
 from pyspark.sql import functions as F
 
@@ -21,3 +21,5 @@ def test_keyword_zero_shot(spark):
     scorer = ZeroShotScorer(inputCol="t", outputCol="p", keywordsCol="kw")
     out = {r.id: r.p for r in scorer.transform(df).collect()}
     assert out[3] is None and 0.0 < out[2] < out[1] < 1.0
+    fixed = ZeroShotScorer(inputCol="t", outputCol="p", keywords=["Chips", "snacking"]).transform(df.drop("kw"))
+    assert {r.id: r.p for r in fixed.collect()} == out
