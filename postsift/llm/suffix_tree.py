@@ -1,16 +1,18 @@
 """Language-model scoring with a probabilistic suffix tree over words.
 
 The next word's distribution depends on the longest run of words before it, up
-to ``DEPTH``, that the tree holds as a context.  A run is in the tree if it is
-frequent enough and its distribution diverges from that of the run without its
+to ``DEPTH``, that the tree holds as a context.  A run is in the tree if it
+occurs twice and its distribution diverges from that of the run without its
 first word.  Each distribution gives a part of its mass to that shorter run's.
 At the root stand the words' own shares; one symbol stands for all words that
 no training text holds, with the share of words seen once.
 
-Counts are summed by Spark over all training texts, one length of runs after
-the other, since a run can't be more frequent than its parts.  ``MIN_SHARE``
-bounds the tree, whatever the corpus: at most 1 / MIN_SHARE runs of each length
-reach the driver and the workers.  Rarer words are joined.
+The tree is a Spark table that grows with the corpus.  A token's logarithmic
+probability is a sum with one term for each run that ends at it and each
+context before it, so every run has one ``value`` and a text's score is the sum
+over its runs.  Runs are joined to their values; those that make up
+``COMMON_SHARE`` of all words are also sent to the workers, which keeps the rows
+of very common runs out of the join and changes no score.
 """
 
 from __future__ import annotations
@@ -28,8 +30,8 @@ from .hashing import mix, normal_words, word_hashes
 
 #: Words in the longest contexts.
 DEPTH = 2
-#: Least share of all words that a run of words must have to be in the tree; it must occur twice in any case.
-MIN_SHARE = 2.0 ** -20
+#: Share of all words from which on workers look a run up themselves.
+COMMON_SHARE = 2.0 ** -20
 #: Least gain, in nats each time a context occurs, for which the longer context is worth keeping.
 MIN_DIVERGENCE = 0.01
 #: Taken from the count of each run for what hasn't been seen after its context.
@@ -37,6 +39,7 @@ DISCOUNT = 0.75
 
 #: Stands for the end of a text among the hashes of words, and as a context for the start of the next.
 END_WORD = np.uint64(1)
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def tokens_of(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -63,85 +66,60 @@ def _find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return np.where(table[at] == keys, at, -1)
 
 
-class SuffixTree:
-    """Runs of words by length, each as the number of the run without its last word and the number of that word."""
-
-    def __init__(self, words: np.ndarray, counts: np.ndarray, log_shares: np.ndarray):
-        """``words``: sorted hashes of the frequent words; ``log_shares``: their logarithmic shares at the root."""
-        self.runs, self.counts, self.scores = [words], [counts], [log_shares]
-        self.rest: list[np.ndarray] = []  # by context: the logarithm of what it leaves to the shorter one
-        self._shorter: list[np.ndarray] = [np.zeros(0, np.int64)]
-
-    def longer_runs(self, tokens: np.ndarray, found: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For runs one word longer than the last of ``found``: each place's context, and the places and keys of those
-        whose parts are all in the tree."""
-        context = np.append(-1, found[-1][:-1])
-        if len(found) > 1:
-            context[1:][tokens[:-1] == END_WORD] = -1  # a text doesn't depend on the one before it
-        places = np.flatnonzero((context >= 0) & (found[0] >= 0) & (found[-1] >= 0))
-        return context, places, context[places] << 32 | found[0][places]
-
-    def find_runs(self, tokens: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-        """The numbers of the runs that end at each token, by length, and the token's logarithmic probability.
-
-        A word that isn't among the frequent ones lacks its share at the root.
-        """
-        found = [_find(self.runs[0], tokens)]
-        score = np.where(found[0] >= 0, np.append(self.scores[0], 0.0)[found[0]], 0.0)
-        for runs, scores, rest in zip(self.runs[1:], self.scores[1:], self.rest):
-            context, places, keys = self.longer_runs(tokens, found)
-            at = np.full(len(tokens), -1)
-            at[places] = _find(runs, keys)
-            score += np.append(rest, 0.0)[context]
-            known = np.flatnonzero(at >= 0)
-            score[known] = scores[at[known]]
-            found.append(at)
-        return found, score
-
-    def grow(self, runs: np.ndarray, counts: np.ndarray) -> None:
-        """Add the sorted keys of all frequent runs one word longer than those so far."""
-        context, word = runs >> 32, runs & 0xFFFFFFFF
-        shorter = word if len(self.runs) == 1 else _find(self.runs[-1], self._shorter[-1][context] << 32 | word)
-        before = self.scores[-1][shorter]
-        total = self.counts[-1].astype(float)
-        listed = np.bincount(context, counts, len(total))
-        kinds = np.bincount(context, minlength=len(total))
-        rest = 1 - (listed - DISCOUNT * kinds) / total
-        score = np.log((counts - DISCOUNT) / total[context] + rest[context] * np.exp(before))
-        gain = np.bincount(context, counts * (score - before), len(total)) + (total - listed) * np.log(rest)
-        keep = (kinds > 0) & (gain >= MIN_DIVERGENCE * total)
-        self.rest.append(np.where(keep, np.log(rest), 0.0))
-        self.runs.append(runs)
-        self.counts.append(counts)
-        self.scores.append(np.where(keep[context], score, before))
-        self._shorter.append(shorter)
-
-
-def _sorted_counts(counts: DataFrame, kind: type) -> tuple[np.ndarray, np.ndarray]:
-    rows = counts.select("key", "n").toArrow()
-    keys = rows.column("key").to_numpy().view(kind)
-    order = np.argsort(keys)
-    return keys[order], rows.column("n").to_numpy()[order]
+def longer_runs(tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length from two words on: the places where runs end, and the hashes of the runs, of their contexts (without
+    the last word) and of the shorter runs (without the first)."""
+    hashes, whole = tokens, np.ones(len(tokens), bool)
+    for length in range(2, DEPTH + 2):
+        inside = whole[:-1] if length == 2 else whole[:-1] & (tokens[:-1] != END_WORD)  # a text doesn't depend on the one before it
+        whole = np.append(False, inside)
+        places = np.flatnonzero(whole)
+        longer = np.append(tokens[:1], mix(hashes[:-1] * _STEP + tokens[1:]))
+        yield places, longer[places], hashes[places - 1], hashes[places]
+        hashes = longer
 
 
-def fit_suffix_tree(docs: DataFrame, words: DataFrame, total: int, unseen: float) -> SuffixTree:
-    """The tree of (text), whose ``word_counts`` are ``words``; ``unseen`` is the share of words not seen in training."""
-    least = max(2.0, total * MIN_SHARE)
-    frequent, counts = _sorted_counts(words.where((F.col("n") >= least) | (F.col("key") == int(END_WORD))), np.uint64)
-    tree = SuffixTree(frequent, counts, np.log((1 - unseen) * counts / max(total, 1)))
-    for _ in range(DEPTH):
-        shared = docs.sparkSession.sparkContext.broadcast(tree)
+def run_counts(docs: DataFrame) -> DataFrame:
+    """How often each run of two words or more occurs in (text), with its ``length`` and the hashes of its parts."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, "text"):
+            for length, (_, keys, contexts, shorter) in enumerate(longer_runs(tokens_of(block)[0]), 2):
+                keys, first, n = np.unique(keys, return_index=True, return_counts=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(keys), length, np.int32)), *(pa.array(x.view(np.int64)) for x in (keys, contexts[first], shorter[first])),
+                     pa.array(n)], ["length", "key", "context", "shorter", "n"])
 
-        def count(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for block in text_blocks(batches, "text"):
-                tokens, _ = tokens_of(block)
-                keys = shared.value.longer_runs(tokens, shared.value.find_runs(tokens)[0])[2]
-                keys, n = np.unique(keys, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], ["key", "n"])
+    runs = docs.select("text").mapInArrow(count, "length int, key long, context long, shorter long, n long")
+    return runs.groupBy("length", "key", "context", "shorter").agg(F.sum("n").alias("n"))
 
-        runs = docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-        tree.grow(*_sorted_counts(runs.where(F.col("n") >= least), np.int64))
-    return tree
+
+def fit_suffix_tree(docs: DataFrame, words: DataFrame, total: int, unseen: float) -> DataFrame:
+    """The tree of (text), whose ``word_counts`` are ``words``: each run's hash ``key`` and count ``n``.
+
+    ``gain`` is what the run adds to the logarithmic probability of its last word, and ``left`` what it adds, as a context,
+    to that of any next word.  ``unseen`` is the share of words not seen in training.
+    """
+    counted = materialize(run_counts(docs).where("n > 1"), "runs")
+    known = words.select("key", "n", (F.log("n") + float(np.log((1 - unseen) / max(total, 1)))).alias("score"))
+    values = known.select("key", "n", F.col("score").alias("gain"), F.lit(0.0).alias("left"))
+    for length in range(2, DEPTH + 2):
+        runs = counted.where(F.col("length") == length)
+        contexts = runs.groupBy("context").agg(F.sum("n").alias("listed"), F.count("*").alias("kinds"))
+        contexts = contexts.join(known.select(F.col("key").alias("context"), F.col("n").alias("total")), "context").select(
+            "context", "total", (F.col("total") - F.col("listed")).alias("others"),
+            (1 - (F.col("listed") - DISCOUNT * F.col("kinds")) / F.col("total")).alias("rest"))
+        runs = runs.join(known.select(F.col("key").alias("shorter"), F.col("score").alias("before")), "shorter").join(contexts, "context")
+        runs = materialize(runs.select("key", "n", "context", "total", "others", "rest", "before", F.log(
+            (F.col("n") - DISCOUNT) / F.col("total") + F.col("rest") * F.exp("before")).alias("own")), "run-scores")
+        gains = runs.groupBy("context", "total", "others", "rest").agg(F.sum(F.col("n") * (F.col("own") - F.col("before"))).alias("gain"))
+        kept = materialize(gains.where(F.col("gain") + F.col("others") * F.log("rest") >= MIN_DIVERGENCE * F.col("total")).select(
+            "context", F.log("rest").alias("left")), "contexts")
+        known = materialize(runs.join(kept, "context", "left").select(
+            "key", "n", F.when(F.col("left").isNotNull(), F.col("own")).otherwise(F.col("before")).alias("score"),
+            F.coalesce(F.col("own") - F.col("before") - F.col("left"), F.lit(0.0)).alias("gain")), "run-values")
+        values = values.unionByName(known.select("key", "n", "gain", F.lit(0.0).alias("left"))).unionByName(
+            kept.select(F.col("context").alias("key"), F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("gain"), "left"))
+    return values.groupBy("key").agg(F.max("n").alias("n"), F.sum("gain").alias("gain"), F.sum("left").alias("left"))
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -163,38 +141,48 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     words = materialize(word_counts(rows.where("training")), "word-counts")
     total, distinct, once = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
     unseen = (once + 0.5) / (total + 1)
-    shared = docs.sparkSession.sparkContext.broadcast(fit_suffix_tree(rows.where("training"), words, total, unseen))
+    tree = materialize(fit_suffix_tree(rows.where("training"), words, total, unseen).select(
+        "key", "n", (F.col("gain") + F.col("left")).alias("value")), "suffix-tree")
+    common = tree.where(F.col("n") >= max(2.0, total * COMMON_SHARE)).toArrow()
+    keys = common.column("key").to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (keys[order], np.log10(common.column("n").to_numpy()[order] + 0.1), common.column("value").to_numpy()[order]))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree = shared.value
-        base_scores = np.log10(tree.counts[0] + 0.1)
+        table, base_scores, values = shared.value
         for block in text_blocks(batches, "text"):
             tokens, n_tokens = tokens_of(block)
-            found, scores = tree.find_runs(tokens)
-            tokens, at, scores = tokens[1:], found[0][1:], scores[1:] / np.log(10)
-            doc = np.repeat(np.arange(len(n_tokens)), n_tokens)
-            known = at >= 0
-            base = np.bincount(doc[known], base_scores[at[known]], len(n_tokens)).astype(float)
-            rare, rare_doc = tokens[~known], doc[~known]
-            own = mix(np.arange(len(n_tokens), dtype=np.uint64) + rare.sum(dtype=np.uint64))  # spreads rows that need no count
-            numbers = (n_tokens, np.bincount(doc[known], minlength=len(n_tokens)), base, np.bincount(doc, scores, len(n_tokens)))
-            zeros = np.zeros(len(rare), np.int64)
+            size = len(n_tokens)
+            doc = np.append(0, np.repeat(np.arange(size), n_tokens))
+            scores, rare, rare_doc = np.zeros(size), [], []
+            for places, runs in [(np.arange(1, len(tokens)), tokens[1:]), *(x[:2] for x in longer_runs(tokens))]:
+                at, owner = _find(table, runs), doc[places]
+                found = at >= 0
+                scores += np.bincount(owner[found], values[at[found]], size)
+                if not rare:  # single words
+                    n_known = np.bincount(owner[found], minlength=size)
+                    base = np.bincount(owner[found], base_scores[at[found]], size).astype(float)
+                rare.append(runs[~found])
+                rare_doc.append(owner[~found])
+            kinds = np.repeat(np.array([0, 1, *[2] * DEPTH], np.int32), [size, *map(len, rare)])
+            own = mix(np.arange(size, dtype=np.uint64) + tokens.sum(dtype=np.uint64))  # spreads rows that need no value
+            zeros = np.zeros(len(kinds) - size, np.int64)
             yield pa.RecordBatch.from_arrays(
-                [block.column("id").take(pa.array(np.append(np.arange(len(n_tokens)), rare_doc))),
-                 pa.array(np.append(own, rare).view(np.int64)), pa.array(np.arange(len(n_tokens) + len(rare)) >= len(n_tokens)),
-                 *(pa.array(np.append(x, zeros.astype(x.dtype))) for x in numbers)],
-                ["id", "key", "rare", "n_tokens", "n_known", "base", "score"])
+                [block.column("id").take(pa.array(np.concatenate([np.arange(size), *rare_doc]))),
+                 pa.array(np.concatenate([own, *rare]).view(np.int64)), pa.array(kinds),
+                 *(pa.array(np.append(x, zeros.astype(x.dtype))) for x in (n_tokens, n_known, base, scores))],
+                ["id", "key", "kind", "n_tokens", "n_known", "base", "score"])
 
     id_type = rows.schema["id"].dataType.simpleString()
-    parts = rows.select("id", "text").mapInArrow(
-        score, f"id {id_type}, key long, rare boolean, n_tokens long, n_known long, base double, score double")
-    parts = parts.join(words.select("key", "n"), "key", "left")
-    rare = F.col("rare")
-    root = F.log10(F.coalesce(F.col("n") * ((1 - unseen) / max(total, 1)), F.lit(unseen)))
+    parts = rows.select("id", "text").mapInArrow(  # kind: 0 for a text's sums over common runs, 1 for another word, 2 for another run
+        score, f"id {id_type}, key long, kind int, n_tokens long, n_known long, base double, score double")
+    parts = parts.join(tree, "key", "left").where((F.col("kind") < 2) | F.col("value").isNotNull())
+    word = F.col("kind") == 1
     sums = parts.groupBy("id").agg(
-        F.sum("n_tokens").alias("n_tokens"), F.sum(F.when(rare, F.col("n").isNotNull().cast("long")).otherwise(F.col("n_known"))).alias("n_known"),
-        F.sum(F.when(rare, F.log10(F.coalesce("n", F.lit(0)) + 0.1)).otherwise(F.col("base"))).alias("base"),
-        F.sum(F.when(rare, root).otherwise(F.col("score"))).alias("score"))
+        F.sum("n_tokens").alias("n_tokens"), F.sum(F.when(word, F.col("n").isNotNull().cast("long")).otherwise(F.col("n_known"))).alias("n_known"),
+        F.sum(F.when(word, F.log10(F.coalesce("n", F.lit(0)) + 0.1)).otherwise(F.col("base"))).alias("base"),
+        (F.sum(F.when(F.col("kind") == 0, F.col("score")).otherwise(F.coalesce("value", F.lit(float(np.log(unseen)))))) / float(np.log(10))).alias("score"))
     mass = float(np.log10(total + 0.1 * (distinct + 1)))
     return sums.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
                        (F.col("base") - F.col("n_tokens") * mass).alias("base_score"), "score")
