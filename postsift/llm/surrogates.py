@@ -43,6 +43,8 @@ _FIXED = rf"""^(?:{_SECRET_WORDS}\s*[=:]\s*["']?|AKIA|ASIA|ghp_|sk-|(?:{_MALE}|{
 _SYLLABLES = ["ba", "de", "fi", "go", "ka", "le", "mi", "no", "pa", "re", "si", "to", "va", "ze", "lu", "ru"]
 _LATIN = "abdefgiklmnoprstuvz"
 _CYRILLIC = "абдефгиклмнопрстувз"
+#: So often a surrogate is drawn in the length of its entity; each later draw has one character more than the one before.
+SAME_LENGTH_DRAWS = 4
 
 
 def _kind(match: Column) -> Column:
@@ -64,20 +66,23 @@ def _stream(key: str, kind: Column, value: Column, attempt: int) -> Column:
     return F.array_join(F.transform(blocks, lambda b: F.sha2(F.concat_ws("|", seed, b.cast("string")), 256)), "")
 
 
-def _surrogate(kind: Column, value: Column, stream: Column) -> Column:
-    """New letters and digits for an entity: digits for digits, letters for letters of the same script."""
+def _surrogate(kind: Column, value: Column, stream: Column, attempt: int) -> Column:
+    """New letters and digits for an entity: digits for digits, letters for letters of the same script.
+
+    Names get a syllable more with each attempt, and other entities a character after some, so that free ones never run out.
+    """
     def other(i: Column) -> Column:
-        old = F.substring(value, i, F.lit(1))
+        old = F.substring(value, F.least(i, F.length(value)), F.lit(1))
         new = F.substring(stream, i, F.lit(1))
         hexadecimal = value.rlike("^[0-9a-f]+$") & kind.isin("secret", "key")
         letter = F.translate(new, "0123456789abcdef", "bcdfghjkmnpqrstw")
         return (F.when(hexadecimal, new).when(old.rlike(r"\d"), F.translate(new, "abcdef", "258147"))
                 .when(old.rlike(r"\p{IsCyrillic}"), F.translate(letter, "bcdfghjkmnpqrstw", "бвгджзклмнпрстфх")).otherwise(letter))
 
-    poured = F.array_join(F.transform(F.sequence(F.lit(1), F.length(value)), other), "")
+    poured = F.array_join(F.transform(F.sequence(F.lit(1), F.length(value) + max(0, attempt + 1 - SAME_LENGTH_DRAWS)), other), "")
     octets = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(7), F.lit(2)), lambda i: F.lpad(
         (F.conv(F.substring(stream, i, F.lit(2)), 16, 10).cast("int") % 254 + 1).cast("string"), 3, "0")), "")
-    syllables = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(4)), lambda i: F.get(
+    syllables = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(4 + attempt)), lambda i: F.get(
         F.array(*map(F.lit, _SYLLABLES)), F.conv(F.substring(stream, i, F.lit(1)), 16, 10).cast("int"))), "")
     name = F.concat(syllables, F.when(kind == "woman", "na").when(kind == "man", "n").otherwise("r"))
     name = F.when(value.rlike(r"\p{IsCyrillic}"), F.translate(name, _LATIN, _CYRILLIC)).otherwise(name)
@@ -94,7 +99,7 @@ def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
     settled = None
     left, attempt = known, 0
     while not left.isEmpty():
-        drawn = left.withColumn("surrogate", _surrogate(F.col("kind"), F.col("value"), _stream(key, F.col("kind"), F.col("value"), attempt)))
+        drawn = left.withColumn("surrogate", _surrogate(F.col("kind"), F.col("value"), _stream(key, F.col("kind"), F.col("value"), attempt), attempt))
         free = drawn.join(known.select("kind", F.col("value").alias("surrogate")), ["kind", "surrogate"], "left_anti")
         if settled is not None:
             free = free.join(settled.select("kind", "surrogate"), ["kind", "surrogate"], "left_anti")
@@ -113,7 +118,8 @@ def _refilled(match: Column, kind: Column, surrogate: Column) -> Column:
     gaps = F.split(body, r"[\p{L}\p{N}]", -1)
     upper = F.regexp_extract_all(body, F.lit(r"[\p{L}\p{N}]"), F.lit(0))
     fill = F.zip_with(upper, F.split(surrogate, ""), lambda old, new: F.when(old.rlike(r"\p{Lu}"), F.upper(new)).otherwise(new))
-    poured = F.concat(F.array_join(F.zip_with(F.slice(gaps, 1, F.size(upper)), fill, lambda gap, new: F.concat(gap, new)), ""), F.element_at(gaps, -1))
+    poured = F.concat(F.array_join(F.zip_with(F.slice(gaps, 1, F.size(upper)), fill, lambda gap, new: F.concat(
+        F.coalesce(gap, F.when(F.size(upper) > 0, "")), new)), ""), F.element_at(gaps, -1))  # a longer surrogate goes on after the last place
     domain = F.regexp_replace(F.substring_index(poured, "@", -1), r"[^\p{L}\p{N}]", "")
     address = F.concat(F.substring_index(poured, "@", 1), F.lit("@"), domain, F.lit(".example"))
     octets = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(10), F.lit(3)),
