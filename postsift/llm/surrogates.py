@@ -21,6 +21,17 @@ _MALE = r"Mr\.?|Herrn?|Monsieur|Señor|Господин"
 _FEMALE = r"Mrs\.?|Ms\.?|Miss|Frau|Madame|Señora|Госпожа"
 _NAME = r"\p{Lu}\p{Ll}+"
 
+#: Forms of phone numbers.  Ten digits in a row are one if they start like a national number: not with 1, as times in seconds do,
+#: nor with a round count's zeros after the third digit.
+_PHONES = [
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}",
+    r"(?:\+\d{1,3}[ .-]?(?:\(0\)[ .-]?)?\d|0[1-9])(?:[ .-]\d{2}){4}",
+    r"\+[1-9](?:\d{8,14}|\d{0,2}[ .-]\d{6,12})",
+    r"(?<!\d[.,-])(?:0[1-9]\d{8}|[2-9]\d{2}[1-9]\d{6})(?![.,-]\d)",
+]
+#: Country codes, none of which starts another.
+_COUNTRY = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+
 #: Kinds of entities in the order in which they are tried, each with a pattern.
 PATTERNS = {
     "secret": _SECRET_WORDS + r"""\s{0,3}[=:]\s{0,3}["']?[^\s"']{6,}""",
@@ -29,7 +40,7 @@ PATTERNS = {
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
     "account": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}\b",
     "card": r"(?<![\d+])\d(?:[ -]?\d){12,18}(?!\d)",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?!\w)",
+    "phone": rf"(?<![\w+])(?:{'|'.join(_PHONES)})(?!\w)",
     "man": rf"\b(?:{_MALE}) {_NAME}(?: {_NAME})?",
     "woman": rf"\b(?:{_FEMALE}) {_NAME}(?: {_NAME})?",
 }
@@ -38,7 +49,7 @@ _ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 _HINT = r"[\d@=:]"
 _STARTS = ["Mr", "Ms", "Miss", "Herr", "Frau", "Madame", "Monsieur", "Señor", "Госпо", "AKIA", "ASIA", "ghp_", "sk-"]
 #: The part of a match that stays: the word before a secret, a key's prefix, a title, the country code of a phone.
-_FIXED = rf"""^(?:{_SECRET_WORDS}\s*[=:]\s*["']?|AKIA|ASIA|ghp_|sk-|(?:{_MALE}|{_FEMALE}) |\+\d{{1,3}}(?=[ .(-]))"""
+_FIXED = rf"""^(?:{_SECRET_WORDS}\s*[=:]\s*["']?|AKIA|ASIA|ghp_|sk-|(?:{_MALE}|{_FEMALE}) |\+\d{{1,3}}(?=[ .(-])|\+{_COUNTRY}(?=\d{{6}}))"""
 
 _SYLLABLES = ["ba", "de", "fi", "go", "ka", "le", "mi", "no", "pa", "re", "si", "to", "va", "ze", "lu", "ru"]
 _LATIN = "abdefgiklmnoprstuvz"
