@@ -16,7 +16,10 @@ from pyspark.sql import functions as F
 from ..session import materialize
 from .frames import bind, packed_rows, unpacked
 
-COMMON_WORDS = 12
+#: Together they make up so much of a usual text that one without any of them is told apart.
+COMMON_WORDS = 100
+#: The most common words are counted one by one and the others together: single rare ones would make short texts look odd.
+SINGLE_WORDS = 12
 #: Only words up to this length can be common words; function words are short.
 LONGEST_COMMON = 5
 #: A language needs so many labelled documents for references of its own; others use those of the whole corpus.
@@ -33,7 +36,7 @@ MAX_REPEATED_PERCENT = 20
 
 _SPACE = r"[ \x{09}-\x{0D}]+"
 _SYMBOLS = r"[#*$%&|<>]"
-_MARKS = "".join(chr(ord("A") + k) for k in range(COMMON_WORDS))
+_MARKS = "".join(chr(ord("A") + k) for k in range(SINGLE_WORDS + 1))
 
 
 def _words(text: Column) -> Column:
@@ -90,7 +93,7 @@ def jensen_shannon_distance(p: Column, q: Column) -> Column:
 
 def language_references(docs: DataFrame) -> DataFrame:
     """Per language of (text, lang), and for the whole corpus under a null language: ``class_shares``, ``common`` words
-    and ``word_shares`` (of each common word among all words, then of all others)."""
+    and ``word_shares`` (of each of the first common words among all words, of the further ones together, and of all others)."""
     words = _words(F.col("text"))
     rows = docs.where("text is not null")
     sizes = bind(words, lambda w: F.struct(F.size(w).alias("n"), F.length(F.array_join(w, "")).alias("word_chars")))
@@ -112,7 +115,9 @@ def language_references(docs: DataFrame) -> DataFrame:
     top = (ranked.where(F.col("rank") <= COMMON_WORDS).groupBy("lang")
            .agg(F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("top")))
     joined = by_lang.alias("a").join(top.alias("b"), F.col("a.lang").eqNullSafe(F.col("b.lang"))).select("a.*", "b.top")
-    found = F.transform("top", lambda x: x["count"].cast("double"))
+    single = F.transform(F.sequence(F.lit(0), F.lit(SINGLE_WORDS - 1)), lambda i: F.coalesce(F.get("top", i)["count"], F.lit(0)).cast("double"))
+    further = F.aggregate(F.slice("top", SINGLE_WORDS + 1, COMMON_WORDS), F.lit(0.0), lambda s, x: s + x["count"])
+    found = F.concat(single, F.array(further))
     others = F.col("n") - F.aggregate(found, F.lit(0.0), lambda s, x: s + x)
     return materialize(joined.select(
         "lang", _shares(F.array(*(F.col(f"c{i}") for i in range(len(classes))))).alias("class_shares"),
@@ -120,11 +125,14 @@ def language_references(docs: DataFrame) -> DataFrame:
 
 
 def _common_counts(words: Column, common: Column) -> Column:
-    """How often each common word occurs, then how many other words there are."""
-    marked = F.array_join(F.transform(
-        words, lambda w: F.substring(F.lit("." + _MARKS), F.array_position(common, w).cast("int") + 1, F.lit(1))), "")
+    """How often each of the first common words occurs, how often the further ones do, and how many other words there are."""
+    def mark(w: Column) -> Column:
+        place = F.least(F.array_position(common, w).cast("int"), F.lit(SINGLE_WORDS + 1))
+        return F.when(F.length(w) > LONGEST_COMMON, ".").otherwise(F.substring(F.lit("." + _MARKS), place + 1, F.lit(1)))
+
+    marked = F.array_join(F.transform(words, mark), "")
     counts = bind(marked, lambda m: F.transform(
-        F.sequence(F.lit(1), F.size(common)),
+        F.sequence(F.lit(1), F.lit(SINGLE_WORDS + 1)),
         lambda k: (F.length(m) - F.length(F.replace(m, F.substring(F.lit(_MARKS), k, F.lit(1)), F.lit("")))).cast("double")))
     return bind(counts, lambda c: F.concat(c, F.array(F.size(words) - F.aggregate(c, F.lit(0.0), lambda s, x: s + x))))
 
