@@ -14,12 +14,14 @@ from pyspark.sql import functions as F
 from ..sources import read_table
 from .boilerplate import drop_shared_lines
 from .byte_pairs import encoding_digests
+from .centroids import cluster_vectors
 from .language import identify_languages
 from .minhash import near_duplicates
 from .packing import pack_documents
 from .quality import COUNTS, judge_quality
 from .repeats import remove_repeats
 from .suffix_tree import score_texts
+from .set_join import join_similar_sets
 from .surrogates import replace_personal_data
 
 #: Key of the surrogates unless the environment variable SURROGATE_KEY holds a secret one.
@@ -86,3 +88,13 @@ def without_shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with surrogates for personal data and secrets."""
     return replace_personal_data(read_table(spark, data_dir, "documents"), SURROGATE_KEY, replaced_col="n_replaced")
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest of 16 centroids for each vector, after three rounds of k-means."""
+    return cluster_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def nearly_equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents whose shingles of three words agree by nine tenths."""
+    return join_similar_sets(read_table(spark, data_dir, "documents"), shingle_words=3, threshold_percent=90)
