@@ -13,16 +13,18 @@ much.  What passes is compared on the full sets.  Two documents of similarity 0.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize, ship_package
 from .components import connected_components
 from .frames import packed_rows, text_blocks, texts_of, unpacked
 from .hashing import mix, normal_words, shingle_hashes, word_hashes
+from .linking import links_in_lists
 
 HASHES = 192
 BAND_ROWS = 5
@@ -109,7 +111,7 @@ def estimated_likeness(a: str, b: str):
     return 1 - differ * (4 / 3 / HASHES)
 
 
-def _similar(a: str, b: str, threshold_percent: int):
+def _similar(a: str, b: str, threshold_percent: int) -> Column:
     """Whether set sizes, estimate and parity sketches leave it possible that two rows reach the threshold."""
     threshold = threshold_percent / 100
     agree = threshold + (1 - threshold) / 4
@@ -120,30 +122,6 @@ def _similar(a: str, b: str, threshold_percent: int):
             & (unshared * (100 + threshold_percent) <= (sizes[0] + sizes[1]) * (100 - threshold_percent)))
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, shingle_words: int, threshold_percent: int) -> DataFrame:
-    """The pairs (a, b) whose full shingle sets reach the threshold."""
-    texts = docs.dropDuplicates(["id"])
-    both = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-            .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-            .select("a", "b", "text_a", "text_b"))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, "text_a"):
-            sets = []
-            for name in ("text_a", "text_b"):
-                unique = block.column(name).dictionary_encode()
-                hashed = word_hashes([normal_words(t) for t in unique.dictionary.to_pylist()])
-                shingles = shingle_hashes(*hashed, shingle_words)
-                sets.append([shingles[i] for i in unique.indices.to_pylist()])
-            keep = []
-            for a, b in zip(*sets):
-                common = len(np.intersect1d(a, b, assume_unique=True))
-                keep.append(common > 0 and 100 * common >= threshold_percent * (len(a) + len(b) - common))
-            yield block.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    return both.mapInArrow(compare, "a long, b long")
-
-
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = 5, threshold_percent: int = 80) -> DataFrame:
     """Group documents that are linked by a similarity of ``threshold_percent`` or more.
@@ -153,11 +131,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     smallest id that can be reached over links) and ``kept`` (whether that is
     the row's own id).
 
-    Each group of equal sets takes part once.  Every document is first compared
-    with the smallest id in all of its band buckets, then with the smallest of
-    each bucket, then with all others there, but each time only with documents
-    outside its component so far.  A group of many near copies thus costs about
-    one comparison per document, not one per pair.
+    Each group of equal sets takes part once; ``linking`` says how the documents
+    of a band's bucket are compared.
 
     A null, empty or blank text has no shingles and is linked with nothing.  A
     row with a null id is its own group: ``component_id`` null, ``kept`` true.
@@ -172,45 +147,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     copies = materialize(known.select("id", *equal).join(first, equal).select("id", "first").distinct(), "copies")
     alone = known.join(copies.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
     features = alone.select("id", "n_shingles", "planes", "parity")
-
-    members = alone.select("id", F.explode("bands").alias("band"))
-    shared = (members.groupBy("band").agg(F.min("id").alias("head"), F.max("id").alias("last"))
-              .where("head != last").select("band", "head"))
-    shared = materialize(members.join(shared, "band"), "bands")
-    texts = rows.where("id is not null")
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        likely = (pairs.join(features.alias("x"), F.col("a") == F.col("x.id"))
-                  .join(features.alias("y"), F.col("b") == F.col("y.id"))
-                  .where(_similar("x", "y", threshold_percent)).select("a", "b"))
-        return materialize(confirmed(materialize(likely, "candidates"), texts, shingle_words, threshold_percent), "links")
-
-    def placed(links: DataFrame) -> DataFrame:
-        groups = materialize(connected_components(links), "groups")
-        own = shared.join(groups.select(F.col("node").alias("id"), "component"), "id", "left")
-        heads = groups.select(F.col("node").alias("head"), F.col("component").alias("head_component"))
-        return own.join(heads, "head", "left").select("band", "id", "head", F.coalesce("component", "id").alias("component"),
-                                                      F.coalesce("head_component", "head").alias("head_component"))
-
-    nearest = shared.where("id != head").groupBy(F.col("id").alias("a")).agg(F.min("head").alias("b"))
-    nearest = materialize(nearest, "pairs")
-    links = linked(nearest)
-    others = placed(links).where("component != head_component").select(F.col("id").alias("a"), F.col("head").alias("b"))
-    links = links.union(linked(others.distinct().join(nearest, ["a", "b"], "left_anti")))
-    same_id = copies.where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))
-
-    members = materialize(placed(links), "members")
-    split = (members.groupBy("band").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-             .where("lo != hi").select("band"))
-    open_rows = materialize(members.join(split, "band").join(features, "id"), "open")
-    x, y = open_rows.alias("x"), open_rows.alias("y")
-    across = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.id") > F.col("y.id"))
-                    & (F.col("x.component") != F.col("y.component")) & (F.col("y.id") != F.col("y.head"))
-                    & _similar("x", "y", threshold_percent))
-    across = across.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-    more = confirmed(materialize(across.distinct(), "candidates"), texts, shingle_words, threshold_percent)
-
-    labels = connected_components(links.union(more).union(same_id))
+    buckets = alone.select(F.explode("bands").alias("list"), "id")
+    links = links_in_lists(buckets, features, rows.where("id is not null"), partial(_similar, threshold_percent=threshold_percent),
+                           shingle_words, threshold_percent)
+    labels = connected_components(links.union(copies.where("id != first").select(F.col("id").alias("a"), F.col("first").alias("b"))))
     return (signed.select("id", "n_shingles").join(labels.withColumnRenamed("node", "id"), "id", "left")
             .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("component_id") == F.col(id_col), F.lit(True))))
@@ -220,13 +160,13 @@ def distinct_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                        shingle_words: int = 5, threshold_percent: int = 80) -> DataFrame:
     """One document of each group of near duplicates, with all columns of ``docs``.
 
-    That is the one with the smallest id.  Of several rows with that id one
-    stays.  Rows with a null id stay.
+    That is the one with the smallest id.  Of several rows with that id, one of
+    each text stays.  Rows with a null id stay.
     """
     groups = near_duplicates(docs, id_col, text_col, shingle_words, threshold_percent)
     gone = groups.where("not kept").select(F.col(id_col).cast("long").alias("gone")).distinct()
-    rows = packed_rows(docs, id=id_col)
+    rows = packed_rows(docs, id=id_col, text=text_col)
     left = rows.join(gone, F.col("id").cast("long") == F.col("gone"), "left_anti")
     repeated = left.groupBy("id").count().where("id is not null and count > 1").select("id")
-    once = left.join(repeated, "id", "left_semi").groupBy("id").agg(F.min("row").alias("row"))
+    once = left.join(repeated, "id", "left_semi").groupBy("id", F.sha2("text", 256)).agg(F.min("row").alias("row"))
     return unpacked(left.join(repeated, "id", "left_anti").select("row").unionByName(once.select("row")), docs.columns)
