@@ -4,7 +4,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from postsift.operators.density import cluster_labels, fit_clusters, mutual_reachability_tree
+from cluster_oracle import cluster_labels
+from postsift.operators.density import fit_clusters, mutual_reachability_tree
 from postsift.operators.fuzzy import memberships, symmetric_graph
 from postsift.operators.neighbors import knn, unit_rows
 
@@ -95,14 +96,14 @@ def test_tree_weight_and_clusters(spark, blobs):
     total, top = _prim(w)
     assert len(tree) == len(x) - 1
     assert abs(tree.weight.sum() - total) < 1e-9 and abs(tree.weight.max() - top) < 1e-12
-    labels, births = fit_clusters(spark, pts.select("pid"), None, spark.createDataFrame(tree), 5)
+    labels, births = fit_clusters(pts.select("pid"), spark.createDataFrame(tree), 5)
     got = labels.toPandas().sort_values("pid").cluster_label.to_numpy()
     blob = truth >= 0
     # Each planted blob is (mostly) one cluster, distinct blobs are distinct clusters.
     majority = [pd.Series(got[:180][truth[:180] == b]).mode()[0] for b in range(3)]
     assert len(set(majority)) == 3 and min(majority) >= 0
     assert np.mean(got[:180] == np.repeat(majority, 60)) > 0.9
-    assert set(births) == set(int(v) for v in np.unique(got) if v >= 0)
+    assert {r.cluster_label for r in births.collect()} == set(int(v) for v in np.unique(got) if v >= 0)
     assert blob.sum() == 185
 
 
@@ -111,3 +112,21 @@ def test_condensed_tree_small_cases():
     edges = pd.DataFrame({"a": [1, 2], "b": [2, 3], "weight": [1.0, 2.0]})
     labels, _ = cluster_labels(ids, edges, 5)
     assert list(labels) == [-1, -1, -1]
+
+
+@pytest.mark.parametrize("seed, edges_per_task", [(1, 1_000_000), (2, 60)])
+def test_contracted_tree_gives_the_clusters_of_one_machine(spark, seed, edges_per_task):
+    # A made-up spanning tree with short edges inside groups, long ones between them and copies at distance 0.
+    rng = np.random.default_rng(seed)
+    n = 400
+    earlier = [int(rng.integers(max(0, i - 30) if i % 25 else 0, i)) for i in range(1, n)]
+    weight = np.where(np.arange(1, n) % 25 == 0, rng.uniform(3, 9, n - 1), rng.gamma(2.0, 0.4, n - 1))
+    weight[rng.integers(0, n - 1, 12)] = 0.0
+    edges = pd.DataFrame({"a": earlier, "b": range(1, n), "weight": weight})
+    want, births = cluster_labels(np.arange(n), edges, 5)
+    points = spark.range(n).withColumnRenamed("id", "pid")
+    labels, found = fit_clusters(points, spark.createDataFrame(edges), 5, edges_per_task)
+    got = labels.toPandas().sort_values("pid").cluster_label.to_numpy()
+    assert len(set(want)) > 5
+    assert (got == want).all()
+    assert {r.cluster_label: r.birth for r in found.collect()} == pytest.approx(births)
