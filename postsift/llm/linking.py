@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from .components import connected_components
+from ..operators.components import connected_components
 from .frames import text_blocks, texts_of
 from .hashing import normal_words, shingle_hashes, word_hashes
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import materialize, ship_package
-from .components import connected_components
+from ..operators.components import connected_components
 from .frames import packed_rows, text_blocks, texts_of, unpacked
 from .hashing import mix, normal_words, shingle_hashes, word_hashes
 from .linking import links_in_lists
