@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.feature import VectorIndexer
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,18 +31,24 @@ def boosted_trees(seed: int = SEED, max_iter: int = 100, subsampling_rate: float
     return GBTClassifier(maxIter=max_iter, subsamplingRate=subsampling_rate, maxDepth=max_depth, seed=seed, **params)
 
 
-def masked_classifier(feature_cols: list[str], learner, label_col: str = LABEL) -> Pipeline:
-    """Assemble ``feature_cols``, fit ``learner`` on complete rows, NULL outputs for rows with missing features."""
-    learner = (learner.setFeaturesCol("features_filled").setLabelCol(label_col)
+def masked_classifier(feature_cols: list[str], learner, label_col: str = LABEL, max_categories: int = 0) -> Pipeline:
+    """Assemble ``feature_cols``, fit ``learner`` on complete rows, NULL outputs for rows with missing features.
+
+    Features with at most ``max_categories`` different values enter the learner as categories; new values are one of their own.
+    """
+    indexer = [VectorIndexer(inputCol="features_filled", outputCol="features_indexed", maxCategories=max_categories,
+                             handleInvalid="keep")] if max_categories > 1 else []
+    learner = (learner.setFeaturesCol("features_indexed" if indexer else "features_filled").setLabelCol(label_col)
                .setPredictionCol(PREDICTION).setProbabilityCol("probability").setRawPredictionCol("rawPrediction"))
     return Pipeline(stages=[
         NullSafeAssembler(inputCols=list(feature_cols), outputCol="features"),
         FillMissingVector(inputCol="features", outputCol="features_filled", size=len(feature_cols),
                           maskCol="features_missing"),
+        *indexer,
         learner,
         ProbabilityOfClass(inputCol="probability", outputCol=PROBABILITY, index=1),
         MaskColumns(columns=[PREDICTION, PROBABILITY, "probability", "rawPrediction"],
-                    maskCol="features_missing", dropCols=["features_filled"]),
+                    maskCol="features_missing", dropCols=["features_filled", "features_indexed"]),
     ])
 
 

@@ -61,7 +61,7 @@ def labelled_splits(folder: DataFolder) -> DataFrame:
 def training_version(spark: SparkSession, data_dir: str) -> tuple:
     """A digest of the tables that models learn from: what is remembered about a folder ends when they change."""
     version = []
-    for name in ("train_posts", "word_vectors", "ascii_folds", "emoji_names"):
+    for name in ("train_posts", "market_topics", "word_vectors", "ascii_folds", "emoji_names"):
         table = read_table(spark, data_dir, name)
         version += table.agg(F.count("*"), F.bit_xor(F.xxhash64(*table.columns))).first()
     return tuple(version)
