@@ -18,6 +18,7 @@ from ..operators.classify import (FOREST_PARTITIONS, LABEL, PREDICTION, PROBABIL
                                   masked_classifier, stable_order)
 from ..operators.columns import LabelEncoder, VectorToColumns
 from ..operators.embedding import WordVectorEmbedder
+from ..operators.persist import load_version, save_version
 from ..operators.svd import TruncatedSVD, gram_entries
 from ..session import materialize, work_dir
 from .common import DataFolder, labelled_splits, training_version
@@ -151,8 +152,7 @@ def gbt_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_relevance_svd(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Fit recipe B on the training split, save the whole model, and report AUC per split."""
     model = relevance_model(spark, data_dir)
-    path = model_dir or work_dir(spark, "relevance_model_svd")
-    model.write().save(path)
+    save_version(model, model_dir or work_dir(spark, "relevance_model_svd"), spark)
     folder = DataFolder(spark, data_dir)
     posts = labelled_splits(folder).select("split", "_unit_id", "is_relevant", "message")
     coded = LabelEncoder(inputCol="is_relevant", outputCol=LABEL).transform(posts)
@@ -186,11 +186,11 @@ def score_live_svd(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def save_load_relevance_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """Save the fitted recipe-B model, load it in a new session and score hold-out posts with the copy."""
+    """Save the fitted recipe-B model as the current one of a folder, load it in a new session and score hold-out posts with the copy."""
     path = model_dir or work_dir(spark, "relevance_model_copy")
-    relevance_model(spark, data_dir).write().save(path)
+    save_version(relevance_model(spark, data_dir), path, spark)
     other = spark.newSession()
-    loaded = PipelineModel.read().session(other).load(path)
+    loaded = load_version(PipelineModel, path, other)
     test = DataFolder(other, data_dir).test().select("_unit_id", "message")
     return loaded.transform(test).select("_unit_id", PREDICTION, PROBABILITY)
 
