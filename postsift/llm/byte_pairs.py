@@ -6,6 +6,9 @@ a two-level bitmap over the ranks gives the lowest non-empty bucket by finding
 the first set bit.  Places whose pair has changed since are skipped when their
 bucket comes up.  A piece of n bytes takes O(n) queue steps, so pieces
 without any boundary, such as long runs of one character, stay fast.
+
+Short pieces go through one queue together: merges in one piece don't touch the
+others, so a bucket's places in all pieces can be merged at once.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ import hashlib
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -22,13 +26,81 @@ from pyspark.sql import functions as F
 
 from ..session import ship_package
 from .frames import text_blocks, texts_of
-from .word_cache import LONGEST_CACHED, WordCache
+from .word_cache import WordCache
 
 #: How texts are split before merging; no merge crosses a split.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-#: Pieces whose ids an encoder remembers before it starts anew.
-KNOWN_PIECES = 200_000
+#: Words whose ids a worker remembers, about 400 bytes each.
+CACHED_WORDS = 1_000_000
+#: Text encoded at once; the more new words share a queue, the less each one costs.
+BLOCK_BYTES = 16 << 20
+#: Bytes of the longest pieces that share a queue.
+SHORT_PIECE = 64
+
+
+class PairRanks:
+    """The rank of merging two symbols, for arrays of symbols; -1 where there is none."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self._size = max(ranks.values(), default=0) + 2
+        pairs = {}
+        for token, rank in ranks.items():
+            for k in range(1, len(token)):
+                left, right = ranks.get(token[:k]), ranks.get(token[k:])
+                if left is not None and right is not None:
+                    pairs[left * self._size + right] = rank
+        self._keys = np.array(sorted(pairs), np.int64)
+        self._ranks = np.array([pairs[k] for k in self._keys.tolist()], np.int64)
+
+    def get(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        if not len(self._keys):
+            return np.full(len(left), -1)
+        keys = left * self._size + right
+        at = np.minimum(np.searchsorted(self._keys, keys), len(self._keys) - 1)
+        return np.where((self._keys[at] == keys) & (left >= 0) & (right >= 0), self._ranks[at], -1)
+
+
+class RankQueue:
+    """Places by rank, the lowest rank first; a bit for each rank in use, and a bit for each block of 256 ranks that has any."""
+
+    def __init__(self):
+        self._buckets: dict[int, list[int]] = {}
+        self._blocks: dict[int, int] = {}
+        self._top = 0
+
+    def __bool__(self) -> bool:
+        return self._top != 0
+
+    def push(self, ranks: list[int], places: list[int]) -> None:
+        buckets = self._buckets
+        for rank, place in zip(ranks, places):
+            if rank in buckets:
+                buckets[rank].append(place)
+            else:
+                self._add(rank, [place])
+
+    def fill(self, ranks: np.ndarray, places: np.ndarray) -> None:
+        """Put many places into an empty queue."""
+        order = np.argsort(ranks, kind="stable")
+        starts = np.flatnonzero(np.diff(ranks[order], prepend=-1))
+        found, places = ranks[order][starts].tolist(), places[order].tolist()
+        for rank, start, end in zip(found, starts.tolist(), [*starts[1:].tolist(), len(places)]):
+            self._add(rank, places[start:end])
+
+    def _add(self, rank: int, places: list[int]) -> None:
+        self._buckets[rank] = places
+        self._blocks[rank >> 8] = self._blocks.get(rank >> 8, 0) | 1 << (rank & 255)
+        self._top |= 1 << (rank >> 8)
+
+    def pop(self) -> tuple[int, np.ndarray]:
+        block = (self._top & -self._top).bit_length() - 1
+        bits = self._blocks[block]
+        self._blocks[block] = bits & (bits - 1)
+        if not self._blocks[block]:
+            self._top &= self._top - 1
+        rank = (block << 8) + (bits & -bits).bit_length() - 1
+        return rank, np.sort(np.array(self._buckets.pop(rank)))
 
 
 class BytePairEncoder:
@@ -36,7 +108,8 @@ class BytePairEncoder:
         self.ranks = ranks
         self.tokens = {i: token for token, i in ranks.items()}
         self._split = regex.compile(pattern)
-        self._known: dict[str, list[int]] = {}
+        self._pairs = PairRanks(ranks)
+        self._bytes = np.array([ranks.get(bytes([b]), -1) for b in range(256)], np.int64)
 
     @classmethod
     def from_file_text(cls, text: str) -> "BytePairEncoder":
@@ -105,19 +178,59 @@ class BytePairEncoder:
             i = after[i]
         return ids
 
+    def encode_short(self, pieces: list[bytes]) -> list[list[int]]:
+        """The ids of many non-empty pieces at once."""
+        lengths = np.array([len(p) for p in pieces])
+        n, ends = int(lengths.sum()), np.cumsum(lengths)
+        owner = np.repeat(np.arange(len(pieces)), lengths)
+        # As in encode_piece, a symbol is known by where it begins. Place n stands for what is outside of a piece.
+        symbols = np.append(self._bytes[np.frombuffer(b"".join(pieces), np.uint8)], -1)
+        after, before = np.arange(1, n + 2), np.arange(-1, n)
+        after[ends - 1] = before[ends - lengths] = n
+        pair = np.append(self._pairs.get(symbols[:-1], symbols[after[:-1]]), -1)
+        queue, begins = RankQueue(), np.ones(n + 1, bool)
+        places = np.flatnonzero(pair >= 0)
+        queue.fill(pair[places], places)
+        while queue:
+            rank, places = queue.pop()
+            places = places[pair[places] == rank]
+            if not len(places):
+                continue
+            first = np.append(True, np.diff(owner[places]) > 0)
+            again = places[~first]  # after the first merge in a piece, a lower rank may come up there
+            places = places[first]
+            middle = after[places]
+            end = after[middle]
+            symbols[places], begins[middle], pair[middle] = rank, False, -1
+            after[places], before[end] = end, places
+            left = before[places]
+            changed = np.concatenate([places, left])
+            found = self._pairs.get(symbols[changed], symbols[np.concatenate([end, places])])
+            pair[changed] = found
+            pair[n] = -1
+            new = found >= 0
+            queue.push(found[new].tolist(), changed[new].tolist())
+            if len(again):
+                again = again[pair[again] == rank].tolist()
+                queue.push([rank] * len(again), again)
+        begins = begins[:n]
+        ids, counts = symbols[:n][begins].tolist(), np.bincount(owner[begins], minlength=len(pieces))
+        stops = np.cumsum(counts).tolist()
+        return [ids[stop - count: stop] for stop, count in zip(stops, counts.tolist())]
+
+    def encode_all(self, texts: list[str]) -> list[list[int]]:
+        """The ids of each text."""
+        split = [self._split.findall(text) for text in texts]
+        pieces = {piece: piece.encode() for found in split for piece in found}
+        known = {piece: [self.ranks[x]] if x in self.ranks else self.encode_piece(x)
+                 for piece, x in pieces.items() if x in self.ranks or len(x) > SHORT_PIECE}
+        short = [piece for piece in pieces if piece not in known]
+        if short:
+            known.update(zip(short, self.encode_short([pieces[piece] for piece in short])))
+        return [known[found[0]] if len(found) == 1 else [i for piece in found for i in known[piece]] for found in split]
+
     def encode(self, text: str) -> list[int]:
-        pieces = self._split.findall(text)
-        if len(self._known) > KNOWN_PIECES:
-            self._known.clear()
-        ids: list[int] = []
-        for piece in pieces:
-            found = self._known.get(piece)
-            if found is None:
-                found = self.encode_piece(piece.encode())
-                if len(piece) <= LONGEST_CACHED:
-                    self._known[piece] = found
-            ids += found
-        return ids
+        return self.encode_all([text])[0]
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join([self.tokens[i] for i in ids])
@@ -133,10 +246,9 @@ def _worker_encoder(rank_file: str) -> tuple[BytePairEncoder, WordCache]:
         encoder = BytePairEncoder.from_file_text(rank_file)
 
         def encode(parts: list[str]) -> list[tuple[bytes, bytes]]:
-            ids = map(encoder.encode, parts)
-            return [(" ".join(map(str, x)).encode(), encoder.decode(x)) for x in ids]
+            return [(" ".join(map(str, x)).encode(), encoder.decode(x)) for x in encoder.encode_all(parts)]
 
-        _ENCODERS[key] = encoder, WordCache(encode)
+        _ENCODERS[key] = encoder, WordCache(encode, CACHED_WORDS)
     return _ENCODERS[key]
 
 
@@ -149,7 +261,7 @@ def encode_documents(docs: DataFrame, rank_file: str, id_col: str = "doc_id", te
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, cache = _worker_encoder(shared.value)
-        for block in text_blocks(batches, "text"):
+        for block in text_blocks(batches, "text", BLOCK_BYTES):
             found = cache.get(texts_of(block, "text"))
             ids = [[int(i) for x, _ in parts for i in x.split()] for parts in found]
             yield pa.RecordBatch.from_arrays(
@@ -170,7 +282,7 @@ def encoding_digests(docs: DataFrame, rank_file: str, id_col: str = "doc_id", te
     """
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, cache = _worker_encoder(shared.value)
-        for block in text_blocks(batches, "text"):
+        for block in text_blocks(batches, "text", BLOCK_BYTES):
             n, ids_sha, text_sha = [], [], []
             for parts in cache.get(texts_of(block, "text")):
                 ids = b" ".join([x for x, _ in parts])
