@@ -18,12 +18,14 @@ from .frames import bind, packed_rows, unpacked
 LOG_REGISTERS = 10
 #: Standard errors around the limit within which sites are counted exactly.
 MARGIN = 5
+#: What doesn't count at the ends of a line.
+WHITE_SPACE = " \t\r\v\f\u00a0"
 
 
 def line_table(docs: DataFrame) -> DataFrame:
     """One row per non-blank line of (id, text, site): where it stands, its site and a 96-bit hash of the trimmed line."""
     lines = docs.select("id", F.xxhash64("text").alias("version"), "site", F.posexplode(F.split("text", "\n")).alias("place", "line"))
-    line = F.trim(F.col("line"))
+    line = F.trim(F.col("line"), F.lit(WHITE_SPACE))
     return lines.where(line != "").select("id", "version", "site", "place", F.xxhash64(line).alias("line_a"), F.hash(line).alias("line_b"))
 
 

@@ -24,8 +24,6 @@ DIMENSIONS = 2048
 CENTROIDS = 4
 #: Training texts per language; more don't move the centroids. A language with fewer uses all it has.
 SAMPLE_PER_LANGUAGE = 2_000
-#: Languages with fewer training texts are not learned, unless no language has more.
-MIN_SAMPLE = 5
 ROUNDS = 10
 MIN_COSINE = 0.2
 UNDETERMINED = "und"
@@ -70,20 +68,18 @@ def cluster(vectors: np.ndarray, k: int, rounds: int = ROUNDS) -> np.ndarray:
 def fit_centroids(docs: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
     """Languages, centroids and inverse document frequencies from labelled (id, text, lang)."""
     labelled = docs.where("text is not null and lang is not null")
-    sizes = labelled.groupBy("lang").count()
-    shares = sizes.select("lang", (F.lit(SAMPLE_PER_LANGUAGE) / F.col("count")).alias("share"), "count")
+    shares = labelled.groupBy("lang").count().select("lang", (F.lit(SAMPLE_PER_LANGUAGE) / F.col("count")).alias("share"))
     draw = F.pmod(F.xxhash64("id", "text"), F.lit(1 << 30)) / (1 << 30)
-    sample = labelled.join(shares, "lang").where(draw < F.col("share")).select("lang", "count", "text")
+    sample = labelled.join(F.broadcast(shares), "lang").where(draw < F.col("share")).select("lang", "text")  # one row per language
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, "text"):
             for at in range(0, block.num_rows, _ROWS):
                 part = block.slice(at, _ROWS)
                 rows = gram_counts(texts_of(part, "text")).astype(np.float32)
-                yield pa.RecordBatch.from_arrays([part.column("lang"), part.column("count"), pa.array([r.tobytes() for r in rows], pa.binary())],
-                                                 ["lang", "count", "vector"])
+                yield pa.RecordBatch.from_arrays([part.column("lang"), pa.array([r.tobytes() for r in rows], pa.binary())], ["lang", "vector"])
 
-    sample = materialize(sample.mapInArrow(vectors, "lang string, count long, vector binary"), "language-sample")
+    sample = materialize(sample.mapInArrow(vectors, "lang string, vector binary"), "language-sample")
 
     def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, n = np.zeros(DIMENSIONS), 0
@@ -102,11 +98,10 @@ def fit_centroids(docs: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
     def centre(group: pd.DataFrame) -> pd.DataFrame:
         rows = _unit(np.stack([np.frombuffer(v, np.float32) for v in group["vector"]]) * idf)
         centres = cluster(rows, CENTROIDS)
-        return pd.DataFrame({"lang": group["lang"].iloc[0], "count": group["count"].iloc[0], "vector": [c.tolist() for c in centres]})
+        return pd.DataFrame({"lang": group["lang"].iloc[0], "vector": [c.tolist() for c in centres]})
 
-    centres = sample.groupBy("lang").applyInPandas(centre, "lang string, count long, vector array<double>").toPandas()
-    common = centres[centres["count"] >= MIN_SAMPLE]
-    centres = (common if len(common) else centres).sort_values(["lang"], kind="stable")
+    centres = sample.groupBy("lang").applyInPandas(centre, "lang string, vector array<double>").toPandas()
+    centres = centres.sort_values(["lang"], kind="stable")
     return centres["lang"].tolist(), np.array(centres["vector"].tolist()), idf
 
 

@@ -1,7 +1,7 @@
 """Personal data and secrets replaced by surrogates of the same kind and form, in Spark expressions only.
 
-Found are e-mail addresses, IPv4 addresses, phone, card and account numbers,
-access keys, values after words such as ``password=``, and names after a title.
+Found are e-mail and IP addresses, phone, card, account and social security
+numbers, access keys, values after words such as ``password=``, and names after a title.
 An entity is what is left of a match without its punctuation and letter case,
 so a number written in two ways stays one number.  Its surrogate depends on a
 key and the entity alone: the same entity gets the same surrogate everywhere,
@@ -19,7 +19,10 @@ from .frames import bind, packed_rows, unpacked
 _SECRET_WORDS = r"(?i:password|passwd|pwd|token|secret|api[_-]?key)"
 _MALE = r"Mr\.?|Herrn?|Monsieur|Señor|Господин"
 _FEMALE = r"Mrs\.?|Ms\.?|Miss|Frau|Madame|Señora|Госпожа"
-_NAME = r"\p{Lu}\p{Ll}+"
+_ANYONE = r"Dr\.?|Prof\.?|Professor|Doctor"
+#: A name may have several capitals (McKay, O'Neil, Lee-Ray) and small words before it.
+_NAME = r"(?:(?:van|von|der|den|de|del|della|di|da|dos|du|la|le|ter|ten|zu|bin|al) ){0,3}\p{Lu}(?:\p{Ll}+|['’]\p{Lu}\p{Ll}+)(?:['’-]?\p{Lu}\p{Ll}+)*"
+_HEX = "[0-9A-Fa-f]{1,4}"
 
 #: Forms of phone numbers.  Ten digits in a row are one if they start like a national number: not with 1, as times in seconds do,
 #: nor with a round count's zeros after the third digit.
@@ -38,22 +41,31 @@ PATTERNS = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]{1,64}+@(?:[\p{L}\p{N}-]+\.)+\p{L}{2,}",
     "key": r"\b(?:AKIA|ASIA|ghp_|sk-)[A-Za-z0-9]{16,}",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d)",
+    "ip6": rf"(?<![\w:])(?:(?:{_HEX}:){{7}}{_HEX}|(?=[\w:]*\d)(?:{_HEX}:){{1,6}}(?::{_HEX}){{1,6}})(?![\w:])",
+    "ssn": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "account": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7}\b",
     "card": r"(?<![\d+])\d(?:[ -]?\d){12,18}(?!\d)",
     "phone": rf"(?<![\w+])(?:{'|'.join(_PHONES)})(?!\w)",
     "man": rf"\b(?:{_MALE}) {_NAME}(?: {_NAME})?",
     "woman": rf"\b(?:{_FEMALE}) {_NAME}(?: {_NAME})?",
+    "person": rf"\b(?:{_ANYONE}) {_NAME}(?: {_NAME})?",
 }
+#: Kinds that consist of a given name, which says no more than the kind, and a surname.
+_PEOPLE = ["man", "woman", "person"]
 _ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 #: Texts that hold none of these aren't searched: a character of most entities, a title, or the start of a key.
 _HINT = r"[\d@=:]"
-_STARTS = ["Mr", "Ms", "Miss", "Herr", "Frau", "Madame", "Monsieur", "Señor", "Госпо", "AKIA", "ASIA", "ghp_", "sk-"]
+_STARTS = ["Mr", "Ms", "Miss", "Herr", "Frau", "Madame", "Monsieur", "Señor", "Госпо", "Dr", "Prof", "Doctor", "AKIA", "ASIA", "ghp_", "sk-"]
 #: The part of a match that stays: the word before a secret, a key's prefix, a title, the country code of a phone.
-_FIXED = rf"""^(?:{_SECRET_WORDS}\s*[=:]\s*["']?|AKIA|ASIA|ghp_|sk-|(?:{_MALE}|{_FEMALE}) |\+\d{{1,3}}(?=[ .(-])|\+{_COUNTRY}(?=\d{{6}}))"""
+_FIXED = rf"""^(?:{_SECRET_WORDS}\s*[=:]\s*["']?|AKIA|ASIA|ghp_|sk-|(?:{_MALE}|{_FEMALE}|{_ANYONE}) |\+\d{{1,3}}(?=[ .(-])|\+{_COUNTRY}(?=\d{{6}}))"""
 
 _SYLLABLES = ["ba", "de", "fi", "go", "ka", "le", "mi", "no", "pa", "re", "si", "to", "va", "ze", "lu", "ru"]
 _LATIN = "abdefgiklmnoprstuvz"
 _CYRILLIC = "абдефгиклмнопрстувз"
+_GREEK = "αβδεφγικλμνοπρστυχζ"
+#: Secrets without letters and digits are known by these instead of their signs.
+_SIGNS = r"""!"#$%&'()*+,-./:;<=>?@[\]^_`{|}~"""
+_SIGN_NAMES = "ABCDEFGHIJKLMNOPQRSTUVWXYZÀÁÂÃÄÅ"
 #: So often a surrogate is drawn in the length of its entity; each later draw has one character more than the one before.
 SAME_LENGTH_DRAWS = 4
 
@@ -66,8 +78,9 @@ def _kind(match: Column) -> Column:
 
 
 def _slots(match: Column) -> Column:
-    """What identifies an entity: letters and digits after the fixed part, in lower case."""
-    return F.lower(F.regexp_replace(F.regexp_replace(match, _FIXED, ""), r"[^\p{L}\p{N}]", ""))
+    """What identifies an entity: letters and digits after the fixed part, in lower case, or its signs if it has no others."""
+    body = F.regexp_replace(match, _FIXED, "")
+    return F.when(body.rlike(r"[\p{L}\p{N}]"), F.lower(F.regexp_replace(body, r"[^\p{L}\p{N}]", ""))).otherwise(F.translate(body, _SIGNS, _SIGN_NAMES))
 
 
 def _stream(key: str, kind: Column, value: Column, attempt: int) -> Column:
@@ -85,10 +98,11 @@ def _surrogate(kind: Column, value: Column, stream: Column, attempt: int) -> Col
     def other(i: Column) -> Column:
         old = F.substring(value, F.least(i, F.length(value)), F.lit(1))
         new = F.substring(stream, i, F.lit(1))
-        hexadecimal = value.rlike("^[0-9a-f]+$") & kind.isin("secret", "key")
+        hexadecimal = value.rlike("^[0-9a-f]+$") & kind.isin("secret", "key", "ip6")
         letter = F.translate(new, "0123456789abcdef", "bcdfghjkmnpqrstw")
         return (F.when(hexadecimal, new).when(old.rlike(r"\d"), F.translate(new, "abcdef", "258147"))
-                .when(old.rlike(r"\p{IsCyrillic}"), F.translate(letter, "bcdfghjkmnpqrstw", "бвгджзклмнпрстфх")).otherwise(letter))
+                .when(old.rlike(r"\p{IsCyrillic}"), F.translate(letter, "bcdfghjkmnpqrstw", "бвгджзклмнпрстфх"))
+                .when(old.rlike(r"\p{IsGreek}"), F.translate(letter, "bcdfghjkmnpqrstw", "βγδζθκλμνξπρστφχ")).otherwise(letter))
 
     poured = F.array_join(F.transform(F.sequence(F.lit(1), F.length(value) + max(0, attempt + 1 - SAME_LENGTH_DRAWS)), other), "")
     octets = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(7), F.lit(2)), lambda i: F.lpad(
@@ -96,8 +110,9 @@ def _surrogate(kind: Column, value: Column, stream: Column, attempt: int) -> Col
     syllables = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(4 + attempt)), lambda i: F.get(
         F.array(*map(F.lit, _SYLLABLES)), F.conv(F.substring(stream, i, F.lit(1)), 16, 10).cast("int"))), "")
     name = F.concat(syllables, F.when(kind == "woman", "na").when(kind == "man", "n").otherwise("r"))
-    name = F.when(value.rlike(r"\p{IsCyrillic}"), F.translate(name, _LATIN, _CYRILLIC)).otherwise(name)
-    return F.when(kind == "ip", octets).when(kind.isin("man", "woman", "surname"), name).otherwise(poured)
+    name = F.when(value.rlike(r"\p{IsCyrillic}"), F.translate(name, _LATIN, _CYRILLIC)).when(
+        value.rlike(r"\p{IsGreek}"), F.translate(name, _LATIN, _GREEK)).otherwise(name)
+    return F.when(kind == "ip", octets).when(kind.isin(*_PEOPLE, "surname"), name).otherwise(poured)
 
 
 def surrogate_table(entities: DataFrame, key: str) -> DataFrame:
@@ -135,8 +150,8 @@ def _refilled(match: Column, kind: Column, surrogate: Column) -> Column:
     address = F.concat(F.substring_index(poured, "@", 1), F.lit("@"), domain, F.lit(".example"))
     octets = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(10), F.lit(3)),
                                       lambda i: F.substring(surrogate, i, F.lit(3)).cast("int").cast("string")), ".")
-    return (F.when(kind == "email", address).when(kind == "ip", octets)
-            .when(kind.isin("man", "woman"), F.concat(fixed, surrogate)).otherwise(F.concat(fixed, poured)))
+    return (F.when(~body.rlike(r"[\p{L}\p{N}]"), F.concat(fixed, surrogate)).when(kind == "email", address).when(kind == "ip", octets)
+            .when(kind.isin(*_PEOPLE), F.concat(fixed, surrogate)).otherwise(F.concat(fixed, poured)))
 
 
 def _parts(match: Column) -> Column:
@@ -147,7 +162,7 @@ def _parts(match: Column) -> Column:
         given = F.struct(kind.alias("kind"), F.lower(F.element_at(names, 1)).alias("value"))
         return F.when(F.size(names) > 1, F.array(given, surname)).otherwise(F.array(surname))
 
-    return bind(_kind(match), lambda kind: F.when(kind.isin("man", "woman"), named(kind)).otherwise(
+    return bind(_kind(match), lambda kind: F.when(kind.isin(*_PEOPLE), named(kind)).otherwise(
         F.array(F.struct(kind.alias("kind"), _slots(match).alias("value")))))
 
 
@@ -177,9 +192,9 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     places = materialize(places.select("id", "version", "place", "match", "part", "entity.*"), "places")
     table = surrogate_table(places.select("kind", "value"), key)
 
-    part = F.struct("place", "part", F.when(F.col("kind").isin("man", "woman", "surname"), F.initcap("surrogate")).otherwise(
+    part = F.struct("place", "part", F.when(F.col("kind").isin(*_PEOPLE, "surname"), F.initcap("surrogate")).otherwise(
         _refilled(F.col("match"), F.col("kind"), F.col("surrogate"))).alias("new"),
-        F.when(F.col("kind").isin("man", "woman", "surname"), F.regexp_extract("match", f"({_FIXED})", 1)).otherwise("").alias("title"))
+        F.when(F.col("kind").isin(*_PEOPLE, "surname"), F.regexp_extract("match", f"({_FIXED})", 1)).otherwise("").alias("title"))
     filled = (places.join(table, ["kind", "value"]).groupBy(F.col("id").alias("new_id"), F.col("version").alias("new_version"), "place")
               .agg(F.sort_array(F.collect_list(part)).alias("parts")))
     new = F.concat(F.col("parts")[0]["title"], F.array_join(F.col("parts")["new"], " "))
