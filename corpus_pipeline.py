@@ -38,7 +38,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     removed = free_name(docs, "removed")
     cut = drop_shared_lines(docs, removed_col=removed)
-    return _measured(cut.where((F.col(removed) == 0) | (F.trim("text") != "")).drop(removed))
+    return _measured(cut.where((F.col(removed) == 0) | F.col("text").rlike(r"\S")).drop(removed))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
