@@ -7,7 +7,8 @@ a data folder.  Each stage takes what the one before kept, as a table on disk:
 2. lines that many sites share go, and with them documents of nothing else;
 3. one document of each group of near duplicates stays;
 4. personal data and secrets get surrogates;
-5. the documents are tokenised and packed into sequences of 1,024 tokens.
+5. the documents are tokenised and packed into sequences of 1,024 tokens; each
+   piece comes with its token ids and its place.
 """
 
 from __future__ import annotations
@@ -50,7 +51,7 @@ def replace_private(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+    return pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), with_ids=True)
 
 
 STAGES = [
