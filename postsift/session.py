@@ -24,6 +24,9 @@ JOB_CONF = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+#: Whether Spark removes a query's shuffle files when it ends, rather than when its plan is garbage.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def build_session(master: str | None = None, app_name: str = "postsift", **conf: str) -> SparkSession:
     builder = SparkSession.builder.appName(app_name)
@@ -94,9 +97,15 @@ def materialize(df, name: str = "stage"):
     This cuts lineage like ``checkpoint()``, but the result carries the real
     size of its files.  A checkpoint keeps the size estimate of the plan it
     came from, and in loops of joins those estimates multiply round after
-    round; a written table keeps the optimizer's join choices sane.
+    round; a written table keeps the optimizer's join choices sane.  Nothing
+    reads the shuffle files of the write again, so Spark removes them at once.
     """
     spark = df.sparkSession
     path = work_dir(spark, name)
-    df.write.mode("errorifexists").parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.parquet(path)
