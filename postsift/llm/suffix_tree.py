@@ -1,18 +1,20 @@
 """Language-model scoring with a probabilistic suffix tree over words.
 
-The next word's distribution depends on the longest run of words before it, up
-to ``DEPTH``, that the tree holds as a context.  A run is in the tree if it
-occurs twice and its distribution diverges from that of the run without its
-first word.  Each distribution gives a part of its mass to that shorter run's.
-At the root stand the words' own shares; one symbol stands for all words that
-no training text holds, with the share of words seen once.
-
-The tree is a Spark table that grows with the corpus.  A token's logarithmic
-probability is a sum with one term for each run that ends at it and each
-context before it, so every run has one ``value`` and a text's score is the sum
-over its runs.  Runs are joined to their values; those that make up
-``COMMON_SHARE`` of all words are also sent to the workers, which keeps the rows
-of very common runs out of the join and changes no score.
+The next word's distribution depends on the words before it.  A run of up to
+``DEPTH`` words is a state of the tree if it occurs twice in the training texts
+and its distribution diverges from that of the run without its first word: the
+words that follow it must be more probable after the longer run, each judged
+without its own occurrence.  A distribution is smoothed with that of the next
+shorter state; at the root stand the words' own shares, and one symbol for all
+words that no training text holds.  A word is scored by the longest state that
+precedes it.
+
+All of this follows from how often runs occur, so only counts are exchanged.
+Texts are cut into slices.  Each slice sends the hashes of its different runs,
+with its own counts, to the ranges of hashes that they belong to, and gets the
+totals back.  A longer run is asked for only if both shorter runs in it occur
+twice.  Sorted hashes and counts travel as compressed arrays.  No run is a hot
+key, since a slice sends each of them once.
 """
 
 from __future__ import annotations
@@ -21,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,97 +32,198 @@ from .frames import text_blocks, texts_of
 from .hashing import mix, normal_words, word_hashes
 
 #: Words in the longest contexts.
-DEPTH = 2
-#: Share of all words from which on workers look a run up themselves.
-COMMON_SHARE = 2.0 ** -20
+DEPTH = 5
+#: Lengths of runs that are counted together.  Counts of one round decide which runs the next one asks for.
+ROUNDS = ((1, 2), (3,), tuple(range(4, DEPTH + 2)))
 #: Least gain, in nats each time a context occurs, for which the longer context is worth keeping.
 MIN_DIVERGENCE = 0.01
-#: Taken from the count of each run for what hasn't been seen after its context.
-DISCOUNT = 0.75
+#: Weight of the shorter state's distribution, in occurrences, for contexts of one word, of two and so on.
+SMOOTHING = (30.0, 8.0, 3.0, 2.0, 1.0)
+#: Words of text for each range of hashes.
+RANGE_WORDS = 1 << 22
+#: Bits that tell longer runs apart within a range, where about one in 10^5 is mistaken for another.  Words have all 64.
+RUN_BITS = 40
 
 #: Stands for the end of a text among the hashes of words, and as a context for the start of the next.
 END_WORD = np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
+#: What slices send for each length and range of hashes, and what they get back.  Contexts have negative lengths.
+_REQUEST = "slice long, length int, range long, size int, keys binary, own binary"
+_ANSWER = "slice long, length int, range long, size int, sums binary, total long, kinds long, once long"
+
+
+def _arrow_schema(columns: str) -> pa.Schema:
+    kinds = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
+    return pa.schema([(name, kinds[kind]) for name, kind in (column.split() for column in columns.split(", "))])
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """An array as compressed bytes, first all lowest bytes, then all second ones and so on."""
+    return pa.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpack(data: bytes, size: int, kind: type) -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    raw = pa.decompress(data, size * width, codec="zstd", asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(width, size).T).view(kind).ravel()
+
+
+def slice_texts(rows: DataFrame) -> DataFrame:
+    """(id, text, training) with the text's normal words in ``words``, and the ``slice`` that it belongs to."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = TaskContext.get().partitionId() << 32
+        for number, block in enumerate(text_blocks(batches, "text"), first):
+            words = [normal_words(t) for t in texts_of(block, "text")]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(words), number)), block.column("id"), block.column("training"), pa.array(words, pa.binary()),
+                 pa.array([w.count(b" ") + 2 for w in words], pa.int64())], ["slice", "id", "training", "words", "n_tokens"])
+
+    id_type = rows.schema["id"].dataType.simpleString()
+    return rows.mapInArrow(cut, f"slice long, id {id_type}, training boolean, words binary, n_tokens long")
+
+
+class SliceRuns:
+    """The runs of words in a slice, and what is known of them.
+
+    ``tokens`` are the hashes of all words, with an end before the first text
+    and after each.  By the place where a run of k words ends, ``runs[k]`` holds
+    its hash and ``counts[k]`` how often it occurs in training texts; 0 also
+    stands for runs that weren't asked for.
+    """
+
+    def __init__(self, texts: pa.Table, answers: pa.Table):
+        words, counts = word_hashes(texts.column("words").to_pylist())
+        self.n_tokens = counts + 1
+        self.tokens = np.insert(words, np.append(0, np.cumsum(self.n_tokens - 1)), END_WORD)
+        self.training = np.append(False, np.repeat(texts.column("training").to_numpy(), self.n_tokens))
+        self.runs, self.counts, self._asked, self._kinds = {}, {}, {}, {}
+        self._answers: dict[int, list] = {}
+        for row in answers.select(["length", "range", "size", "sums"]).to_pylist():
+            self._answers.setdefault(row["length"], []).append((row["range"], row["size"], row["sums"]))
+        for length in sorted(k for k in self._answers if k > 0):
+            places, _, which = self.asked_runs(length)
+            self.counts[length] = np.zeros(len(self.tokens), np.int64)
+            self.counts[length][places] = self.answer(length)[which]
+
+    def asked_runs(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The places where runs end whose count is needed, their different hashes, and which of those each place has."""
+        if length == 1:
+            self.runs[1], asked = self.tokens, np.ones(len(self.tokens), bool)
+        else:
+            self.runs[length] = np.append(self.tokens[:1], mix(self.runs[length - 1][:-1] * _STEP + self.tokens[1:]))
+            new_round = any(length == lengths[0] for lengths in ROUNDS)
+            shorter = self.counts[length - 1] > 1 if new_round else self._asked[length - 1]
+            asked = np.append(False, shorter[1:] & shorter[:-1])
+            if length > 2:  # a text doesn't depend on the one before it
+                asked[1:] &= self.tokens[:-1] != END_WORD
+        self._asked[length] = asked
+        places = np.flatnonzero(asked)
+        keys, which = np.unique(self.runs[length][places], return_inverse=True)
+        self._kinds[length] = keys, np.zeros(len(asked), np.int32)
+        self._kinds[length][1][places] = which
+        return places, keys, which
+
+    def answer(self, length: int) -> np.ndarray:
+        """The totals of all hashes sent for a length, in their order."""
+        return np.concatenate([_unpack(data, size, np.int64) for _, size, data in sorted(self._answers[length])])
+
+    def contexts(self) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+        """For each length: the places after a context that occurs twice, the contexts' different hashes, which of those
+        each place has, how often its context occurs, and how often with the word at the place."""
+        for length in range(1, DEPTH + 1):
+            if length + 1 in self.counts:
+                repeated = self.counts[length][:-1] > 1
+                if length > 1:
+                    repeated &= self.tokens[:-1] != END_WORD
+                places = np.flatnonzero(repeated) + 1
+                if len(places):
+                    keys, which = self._kinds[length]
+                    used = np.zeros(len(keys), bool)
+                    used[which[places - 1]] = True
+                    which = (np.cumsum(used) - 1)[which[places - 1]]
+                    yield length, places, keys[used], which, self.counts[length][places - 1], self.counts[length + 1][places]
+
+    def word_shares(self, total: int, unseen: float) -> np.ndarray:
+        """The probability of each token at the root of the tree."""
+        return np.where(self.counts[1] > 0, self.counts[1] * ((1 - unseen) / max(total, 1)), unseen)
 
-def tokens_of(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of a block's texts, an end before the first text and after each, and each text's tokens."""
-    words, counts = word_hashes([normal_words(t) for t in texts_of(block, "text")])
-    return np.insert(words, np.append(0, np.cumsum(counts)), END_WORD), counts + 1
 
+def _by_range(number: int, length: int, keys: np.ndarray, own: np.ndarray, range_bits: int) -> Iterator[dict]:
+    """What a slice sends for the sorted hashes ``keys``: a row for each range of hashes."""
+    if not len(keys):
+        return
+    ranges = keys >> np.uint64(64 - range_bits) if range_bits else np.zeros(len(keys), np.uint64)
+    if length != 1:
+        keys = keys << np.uint64(range_bits) >> np.uint64(64 - RUN_BITS)
+    starts = np.append(0, np.flatnonzero(np.diff(ranges)) + 1)
+    for start, end in zip(starts, np.append(starts[1:], len(keys))):
+        yield {"slice": number, "length": length, "range": int(ranges[start]), "size": end - start,
+               "keys": _pack(np.diff(keys[start:end], prepend=np.uint64(0))), "own": _pack(own[start:end])}
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """How often each word, by its hash ``key``, occurs in (text); ends are counted as words."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, "text"):
-            keys, n = np.unique(tokens_of(block)[0][1:], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n)], ["key", "n"])
 
-    return docs.select("text").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+def _add_up(requests: pa.Table) -> pa.Table:
+    """The totals over all slices for one length and range; for contexts, whether the total is above zero."""
+    rows = requests.to_pylist()
+    contexts = rows[0]["length"] < 0
+    keys = np.concatenate([np.cumsum(_unpack(r["keys"], r["size"], np.uint64), dtype=np.uint64) for r in rows])
+    own = np.concatenate([_unpack(r["own"], r["size"], np.float32 if contexts else np.int64) for r in rows])
+    keys, which = np.unique(keys, return_inverse=True)
+    sums = np.bincount(which, own)
+    sums = (sums > 0 if contexts else sums).astype(np.int64)
+    found = np.split(sums[which], np.cumsum([r["size"] for r in rows])[:-1])
+    figures = {"total": int(sums.sum()), "kinds": int((sums > 0).sum()), "once": int((sums == 1).sum())}
+    return pa.Table.from_pylist(
+        [{k: r[k] for k in ("slice", "length", "range", "size")} | {"sums": _pack(x)} | (dict.fromkeys(figures, 0) if i else figures)
+         for i, (r, x) in enumerate(zip(rows, found))], _arrow_schema(_ANSWER))
 
 
-def _find(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Where each key stands in a sorted table, or -1."""
-    if not len(table):
-        return np.full(len(keys), -1)
-    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
-    return np.where(table[at] == keys, at, -1)
+def _exchange(slices: DataFrame, answers: DataFrame, send, name: str) -> DataFrame:
+    """The answers to what ``send(SliceRuns)`` yields for each slice: length, sorted hashes and own figures."""
+    words = slices.agg(F.coalesce(F.sum("n_tokens"), F.lit(0))).first()[0]
+    range_bits = max(0, int(words) // RANGE_WORDS).bit_length()
 
+    def ask(texts: pa.Table, known: pa.Table) -> pa.Table:
+        number = texts.column("slice")[0].as_py()
+        return pa.Table.from_pylist([row for length, keys, own in send(SliceRuns(texts, known))
+                                     for row in _by_range(number, length, keys, own, range_bits)], _arrow_schema(_REQUEST))
 
-def longer_runs(tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each length from two words on: the places where runs end, and the hashes of the runs, of their contexts (without
-    the last word) and of the shorter runs (without the first)."""
-    hashes, whole = tokens, np.ones(len(tokens), bool)
-    for length in range(2, DEPTH + 2):
-        inside = whole[:-1] if length == 2 else whole[:-1] & (tokens[:-1] != END_WORD)  # a text doesn't depend on the one before it
-        whole = np.append(False, inside)
-        places = np.flatnonzero(whole)
-        longer = np.append(tokens[:1], mix(hashes[:-1] * _STEP + tokens[1:]))
-        yield places, longer[places], hashes[places - 1], hashes[places]
-        hashes = longer
+    requests = _with_answers(slices, answers).applyInArrow(ask, _REQUEST)
+    return materialize(requests.groupBy("length", "range").applyInArrow(_add_up, _ANSWER), name)
 
 
-def run_counts(docs: DataFrame) -> DataFrame:
-    """How often each run of two words or more occurs in (text), with its ``length`` and the hashes of its parts."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, "text"):
-            for length, (_, keys, contexts, shorter) in enumerate(longer_runs(tokens_of(block)[0]), 2):
-                keys, first, n = np.unique(keys, return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(keys), length, np.int32)), *(pa.array(x.view(np.int64)) for x in (keys, contexts[first], shorter[first])),
-                     pa.array(n)], ["length", "key", "context", "shorter", "n"])
+def _with_answers(slices: DataFrame, answers: DataFrame):
+    return slices.groupBy("slice").cogroup(answers.groupBy("slice"))
 
-    runs = docs.select("text").mapInArrow(count, "length int, key long, context long, shorter long, n long")
-    return runs.groupBy("length", "key", "context", "shorter").agg(F.sum("n").alias("n"))
 
+def count_runs(slices: DataFrame) -> DataFrame:
+    """How often the runs of each slice occur in training texts."""
+    answers = slices.sparkSession.createDataFrame([], _ANSWER)
+    for lengths in ROUNDS:
+        def send(runs: SliceRuns, lengths: tuple[int, ...] = lengths) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+            for length in lengths:
+                if length == 1 or length - 1 in runs.runs:
+                    places, keys, which = runs.asked_runs(length)
+                    yield length, keys, np.bincount(which, runs.training[places], len(keys)).astype(np.int64)
 
-def fit_suffix_tree(docs: DataFrame, words: DataFrame, total: int, unseen: float) -> DataFrame:
-    """The tree of (text), whose ``word_counts`` are ``words``: each run's hash ``key`` and count ``n``.
+        answers = answers.unionByName(_exchange(slices, answers, send, "run-counts"))
+    return answers
 
-    ``gain`` is what the run adds to the logarithmic probability of its last word, and ``left`` what it adds, as a context,
-    to that of any next word.  ``unseen`` is the share of words not seen in training.
+
+def choose_contexts(slices: DataFrame, counts: DataFrame, total: int, unseen: float) -> DataFrame:
+    """Which contexts of each slice are states of the tree.
+
+    A context's gain is summed over its occurrences, each of which is left out of the counts that judge it.
     """
-    counted = materialize(run_counts(docs).where("n > 1"), "runs")
-    known = words.select("key", "n", (F.log("n") + float(np.log((1 - unseen) / max(total, 1)))).alias("score"))
-    values = known.select("key", "n", F.col("score").alias("gain"), F.lit(0.0).alias("left"))
-    for length in range(2, DEPTH + 2):
-        runs = counted.where(F.col("length") == length)
-        contexts = runs.groupBy("context").agg(F.sum("n").alias("listed"), F.count("*").alias("kinds"))
-        contexts = contexts.join(known.select(F.col("key").alias("context"), F.col("n").alias("total")), "context").select(
-            "context", "total", (F.col("total") - F.col("listed")).alias("others"),
-            (1 - (F.col("listed") - DISCOUNT * F.col("kinds")) / F.col("total")).alias("rest"))
-        runs = runs.join(known.select(F.col("key").alias("shorter"), F.col("score").alias("before")), "shorter").join(contexts, "context")
-        runs = materialize(runs.select("key", "n", "context", "total", "others", "rest", "before", F.log(
-            (F.col("n") - DISCOUNT) / F.col("total") + F.col("rest") * F.exp("before")).alias("own")), "run-scores")
-        gains = runs.groupBy("context", "total", "others", "rest").agg(F.sum(F.col("n") * (F.col("own") - F.col("before"))).alias("gain"))
-        kept = materialize(gains.where(F.col("gain") + F.col("others") * F.log("rest") >= MIN_DIVERGENCE * F.col("total")).select(
-            "context", F.log("rest").alias("left")), "contexts")
-        known = materialize(runs.join(kept, "context", "left").select(
-            "key", "n", F.when(F.col("left").isNotNull(), F.col("own")).otherwise(F.col("before")).alias("score"),
-            F.coalesce(F.col("own") - F.col("before") - F.col("left"), F.lit(0.0)).alias("gain")), "run-values")
-        values = values.unionByName(known.select("key", "n", "gain", F.lit(0.0).alias("left"))).unionByName(
-            kept.select(F.col("context").alias("key"), F.lit(0).cast("long").alias("n"), F.lit(0.0).alias("gain"), "left"))
-    return values.groupBy("key").agg(F.max("n").alias("n"), F.sum("gain").alias("gain"), F.sum("left").alias("left"))
+    def send(runs: SliceRuns) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        share = runs.word_shares(total, unseen)
+        for length, places, keys, which, n, seen in runs.contexts():
+            itself, before, weight = runs.training[places], share[places], SMOOTHING[length - 1]
+            share[places] = (np.maximum(seen - itself, 0) + weight * before) / (n - itself + weight)
+            gain = np.where(itself, np.log(share[places] / before) - MIN_DIVERGENCE, 0)
+            yield -length, keys, np.bincount(which, gain).astype(np.float32)
+
+    return _exchange(slices, counts, send, "contexts")
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -132,57 +236,34 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     and ``score`` (from the tree).  Both treat all words that no training text
     holds as one symbol.
 
-    A null or empty text is its end alone.  Rows that share an id are scored as
-    one document: their numbers add up.  With no training rows every token is
-    unknown, with a probability of one half.  Other columns are not returned.
+    Each row is scored by itself, also if it shares its id with others or has
+    none.  A null or empty text is its end alone.  With no training rows every
+    token is unknown, with a probability of one half.  Other columns are not
+    returned.
     """
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(training, F.lit(False)).alias("training"))
-    words = materialize(word_counts(rows.where("training")), "word-counts")
-    total, distinct, once = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1)).first()
+    slices = materialize(slice_texts(rows), "slices")
+    counts = count_runs(slices)
+    total, distinct, once = counts.where("length = 1").agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("total", "kinds", "once"))).first()
     unseen = (once + 0.5) / (total + 1)
-    tree = materialize(fit_suffix_tree(rows.where("training"), words, total, unseen).select(
-        "key", "n", (F.col("gain") + F.col("left")).alias("value")), "suffix-tree")
-    common = tree.where(F.col("n") >= max(2.0, total * COMMON_SHARE)).toArrow()
-    keys = common.column("key").to_numpy().view(np.uint64)
-    order = np.argsort(keys)
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (keys[order], np.log10(common.column("n").to_numpy()[order] + 0.1), common.column("value").to_numpy()[order]))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, base_scores, values = shared.value
-        for block in text_blocks(batches, "text"):
-            tokens, n_tokens = tokens_of(block)
-            size = len(n_tokens)
-            doc = np.append(0, np.repeat(np.arange(size), n_tokens))
-            scores, rare, rare_doc = np.zeros(size), [], []
-            for places, runs in [(np.arange(1, len(tokens)), tokens[1:]), *(x[:2] for x in longer_runs(tokens))]:
-                at, owner = _find(table, runs), doc[places]
-                found = at >= 0
-                scores += np.bincount(owner[found], values[at[found]], size)
-                if not rare:  # single words
-                    n_known = np.bincount(owner[found], minlength=size)
-                    base = np.bincount(owner[found], base_scores[at[found]], size).astype(float)
-                rare.append(runs[~found])
-                rare_doc.append(owner[~found])
-            kinds = np.repeat(np.array([0, 1, *[2] * DEPTH], np.int32), [size, *map(len, rare)])
-            own = mix(np.arange(size, dtype=np.uint64) + tokens.sum(dtype=np.uint64))  # spreads rows that need no value
-            zeros = np.zeros(len(kinds) - size, np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [block.column("id").take(pa.array(np.concatenate([np.arange(size), *rare_doc]))),
-                 pa.array(np.concatenate([own, *rare]).view(np.int64)), pa.array(kinds),
-                 *(pa.array(np.append(x, zeros.astype(x.dtype))) for x in (n_tokens, n_known, base, scores))],
-                ["id", "key", "kind", "n_tokens", "n_known", "base", "score"])
+    answers = counts.unionByName(choose_contexts(slices, counts, total, unseen))
+    mass = float(np.log10(total + 0.1 * (distinct + 1)))
+
+    def score(texts: pa.Table, known: pa.Table) -> pa.Table:
+        runs = SliceRuns(texts, known)
+        share = runs.word_shares(total, unseen)
+        for length, places, _, which, n, seen in runs.contexts():
+            kept = runs.answer(-length)[which] > 0
+            places, weight = places[kept], SMOOTHING[length - 1]
+            share[places] = (seen[kept] + weight * share[places]) / (n[kept] + weight)
+        starts = np.cumsum(runs.n_tokens) - runs.n_tokens
+        words = runs.counts[1][1:]
+        return pa.table({
+            "id": texts.column("id"), "n_tokens": runs.n_tokens, "n_known": np.add.reduceat((words > 0).astype(np.int64), starts),
+            "base": np.add.reduceat(np.log10(words + 0.1), starts) - runs.n_tokens * mass, "score": np.add.reduceat(np.log10(share[1:]), starts)})
 
     id_type = rows.schema["id"].dataType.simpleString()
-    parts = rows.select("id", "text").mapInArrow(  # kind: 0 for a text's sums over common runs, 1 for another word, 2 for another run
-        score, f"id {id_type}, key long, kind int, n_tokens long, n_known long, base double, score double")
-    parts = parts.join(tree, "key", "left").where((F.col("kind") < 2) | F.col("value").isNotNull())
-    word = F.col("kind") == 1
-    sums = parts.groupBy("id").agg(
-        F.sum("n_tokens").alias("n_tokens"), F.sum(F.when(word, F.col("n").isNotNull().cast("long")).otherwise(F.col("n_known"))).alias("n_known"),
-        F.sum(F.when(word, F.log10(F.coalesce("n", F.lit(0)) + 0.1)).otherwise(F.col("base"))).alias("base"),
-        (F.sum(F.when(F.col("kind") == 0, F.col("score")).otherwise(F.coalesce("value", F.lit(float(np.log(unseen)))))) / float(np.log(10))).alias("score"))
-    mass = float(np.log10(total + 0.1 * (distinct + 1)))
-    return sums.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
-                       (F.col("base") - F.col("n_tokens") * mass).alias("base_score"), "score")
+    scores = _with_answers(slices, answers).applyInArrow(score, f"id {id_type}, n_tokens long, n_known long, base double, score double")
+    return scores.select(F.col("id").alias(id_col), "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
+                         F.col("base").alias("base_score"), "score")
