@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ from .hashing import mix, normal_words, word_hashes
 #: Words in the longest contexts.
 DEPTH = 5
 #: Lengths of runs that are counted together.  Counts of one round decide which runs the next one asks for.
-ROUNDS = ((1, 2), (3,), tuple(range(4, DEPTH + 2)))
+ROUNDS = ((1, 2), tuple(range(3, DEPTH + 2)))
 #: Least gain, in nats each time a context occurs, for which the longer context is worth keeping.
 MIN_DIVERGENCE = 0.01
 #: Weight of the shorter state's distribution, in occurrences, for contexts of one word, of two and so on.
@@ -70,34 +71,42 @@ def _unpack(data: bytes, size: int, kind: type) -> np.ndarray:
 
 
 def slice_texts(rows: DataFrame) -> DataFrame:
-    """(id, text, training) with the text's normal words in ``words``, and the ``slice`` that it belongs to."""
+    """(id, text, training) in slices of many texts, with their words as numbers.
+
+    ``kinds`` are the sorted hashes of a slice's different words, and ``tokens`` says which of them stands at each place,
+    with an end before the first text and after each.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
         for number, block in enumerate(text_blocks(batches, "text"), first):
-            words = [normal_words(t) for t in texts_of(block, "text")]
+            words, counts = word_hashes([normal_words(t) for t in texts_of(block, "text")])
+            kinds, tokens = np.unique(np.insert(words, np.append(0, np.cumsum(counts)), END_WORD), return_inverse=True)
+            lists = [pa.ListArray.from_arrays([0, len(counts)], x) for x in (block.column("id"), block.column("training"), pa.array(counts + 1))]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(words), number)), block.column("id"), block.column("training"), pa.array(words, pa.binary()),
-                 pa.array([w.count(b" ") + 2 for w in words], pa.int64())], ["slice", "id", "training", "words", "n_tokens"])
+                [pa.array([number]), *lists, pa.array([len(tokens)]), pa.array([len(kinds)]), pa.array([_pack(np.diff(kinds, prepend=np.uint64(0)))]),
+                 pa.array([_pack(tokens.astype(np.int32))])], ["slice", "ids", "training", "lengths", "n_tokens", "n_kinds", "kinds", "tokens"])
 
     id_type = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(cut, f"slice long, id {id_type}, training boolean, words binary, n_tokens long")
+    return rows.mapInArrow(cut, f"slice long, ids array<{id_type}>, training array<boolean>, lengths array<long>, "
+                                "n_tokens long, n_kinds long, kinds binary, tokens binary")
 
 
 class SliceRuns:
     """The runs of words in a slice, and what is known of them.
 
-    ``tokens`` are the hashes of all words, with an end before the first text
-    and after each.  By the place where a run of k words ends, ``runs[k]`` holds
+    ``tokens`` are the hashes of all words and ends.  By the place where a run of k words ends, ``runs[k]`` holds
     its hash and ``counts[k]`` how often it occurs in training texts; 0 also
     stands for runs that weren't asked for.
     """
 
     def __init__(self, texts: pa.Table, answers: pa.Table):
-        words, counts = word_hashes(texts.column("words").to_pylist())
-        self.n_tokens = counts + 1
-        self.tokens = np.insert(words, np.append(0, np.cumsum(self.n_tokens - 1)), END_WORD)
-        self.training = np.append(False, np.repeat(texts.column("training").to_numpy(), self.n_tokens))
-        self.runs, self.counts, self._asked, self._kinds = {}, {}, {}, {}
+        row = texts.select(["n_tokens", "n_kinds", "kinds", "tokens"]).to_pylist()[0]
+        kinds = np.cumsum(_unpack(row["kinds"], row["n_kinds"], np.uint64), dtype=np.uint64)
+        which = _unpack(row["tokens"], row["n_tokens"], np.int32)
+        self.tokens = kinds[which]
+        self.n_tokens = pc.list_flatten(texts.column("lengths")).to_numpy()
+        self.training = np.append(False, np.repeat(pc.list_flatten(texts.column("training")).to_numpy(), self.n_tokens))
+        self.runs, self.counts, self._asked, self._kinds = {1: self.tokens}, {}, {1: np.ones(len(which), bool)}, {1: (kinds, which)}
         self._answers: dict[int, list] = {}
         for row in answers.select(["length", "range", "size", "sums"]).to_pylist():
             self._answers.setdefault(row["length"], []).append((row["range"], row["size"], row["sums"]))
@@ -109,14 +118,13 @@ class SliceRuns:
     def asked_runs(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The places where runs end whose count is needed, their different hashes, and which of those each place has."""
         if length == 1:
-            self.runs[1], asked = self.tokens, np.ones(len(self.tokens), bool)
-        else:
-            self.runs[length] = np.append(self.tokens[:1], mix(self.runs[length - 1][:-1] * _STEP + self.tokens[1:]))
-            new_round = any(length == lengths[0] for lengths in ROUNDS)
-            shorter = self.counts[length - 1] > 1 if new_round else self._asked[length - 1]
-            asked = np.append(False, shorter[1:] & shorter[:-1])
-            if length > 2:  # a text doesn't depend on the one before it
-                asked[1:] &= self.tokens[:-1] != END_WORD
+            return np.arange(len(self.tokens)), *self._kinds[1]
+        self.runs[length] = np.append(self.tokens[:1], mix(self.runs[length - 1][:-1] * _STEP + self.tokens[1:]))
+        new_round = any(length == lengths[0] for lengths in ROUNDS)
+        shorter = self.counts[length - 1] > 1 if new_round else self._asked[length - 1]
+        asked = np.append(False, shorter[1:] & shorter[:-1])
+        if length > 2:  # a text doesn't depend on the one before it
+            asked[1:] &= self.tokens[:-1] != END_WORD
         self._asked[length] = asked
         places = np.flatnonzero(asked)
         keys, which = np.unique(self.runs[length][places], return_inverse=True)
@@ -202,9 +210,8 @@ def count_runs(slices: DataFrame) -> DataFrame:
     for lengths in ROUNDS:
         def send(runs: SliceRuns, lengths: tuple[int, ...] = lengths) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
             for length in lengths:
-                if length == 1 or length - 1 in runs.runs:
-                    places, keys, which = runs.asked_runs(length)
-                    yield length, keys, np.bincount(which, runs.training[places], len(keys)).astype(np.int64)
+                places, keys, which = runs.asked_runs(length)
+                yield length, keys, np.bincount(which, runs.training[places], len(keys)).astype(np.int64)
 
         answers = answers.unionByName(_exchange(slices, answers, send, "run-counts"))
     return answers
@@ -221,7 +228,8 @@ def choose_contexts(slices: DataFrame, counts: DataFrame, total: int, unseen: fl
             itself, before, weight = runs.training[places], share[places], SMOOTHING[length - 1]
             share[places] = (np.maximum(seen - itself, 0) + weight * before) / (n - itself + weight)
             gain = np.where(itself, np.log(share[places] / before) - MIN_DIVERGENCE, 0)
-            yield -length, keys, np.bincount(which, gain).astype(np.float32)
+            gains = np.bincount(which, gain).astype(np.float32)
+            yield -length, keys, (gains.view(np.uint32) & np.uint32(0xFFFFFF00)).view(np.float32)  # 16 significant bits take less room
 
     return _exchange(slices, counts, send, "contexts")
 
@@ -260,7 +268,7 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
         starts = np.cumsum(runs.n_tokens) - runs.n_tokens
         words = runs.counts[1][1:]
         return pa.table({
-            "id": texts.column("id"), "n_tokens": runs.n_tokens, "n_known": np.add.reduceat((words > 0).astype(np.int64), starts),
+            "id": pc.list_flatten(texts.column("ids")), "n_tokens": runs.n_tokens, "n_known": np.add.reduceat((words > 0).astype(np.int64), starts),
             "base": np.add.reduceat(np.log10(words + 0.1), starts) - runs.n_tokens * mass, "score": np.add.reduceat(np.log10(share[1:]), starts)})
 
     id_type = rows.schema["id"].dataType.simpleString()
