@@ -7,6 +7,7 @@ import pytest
 from cluster_oracle import cluster_labels
 from postsift.operators.density import fit_clusters, mutual_reachability_tree
 from postsift.operators.fuzzy import memberships, symmetric_graph
+from postsift.operators.neighbor_graph import approximate_knn
 from postsift.operators.neighbors import knn, unit_rows
 
 
@@ -48,13 +49,29 @@ def test_exact_knn_matches_brute_force(spark, blobs, metric):
     assert got.pid.nunique() == len(x)
 
 
-def test_approximate_knn_recall(spark, blobs):
-    x, _ = blobs
-    got = knn(_points(spark, x), "pid", "v", k=10, metric="cosine", exact=False, cell_size=30).toPandas()
-    d = _brute(x, "cosine")
-    recall = np.mean([len(set(g.neighbor_id) & set(np.argsort(d[q])[:10])) / 10 for q, g in got.groupby("pid")])
-    assert recall >= 0.9
-    assert (got.groupby("pid").size() == 10).all()
+@pytest.mark.parametrize("metric", ["cosine", "euclidean"])
+def test_approximate_knn_recall(spark, metric):
+    # Made-up vectors: groups of uneven size, and 300 copies of one vector, more than a block holds.
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(30, 12))[rng.integers(0, 30, 1500) // rng.integers(1, 6, 1500)] + rng.normal(scale=0.4, size=(1500, 12))
+    x = np.concatenate([x, np.repeat(x[:1], 300, axis=0)])
+    got = approximate_knn(_points(spark, x), "pid", "v", k=10, metric=metric).toPandas()
+    d = _brute(x, metric)
+    kth = np.sort(d, axis=1)[:, 9]
+    assert len(got) == 10 * len(x) and not got.duplicated(["pid", "neighbor_id"]).any()
+    assert np.allclose(got.distance, d[got.pid, got.neighbor_id], atol=1e-7)
+    assert (got.distance <= kth[got.pid] + 1e-7).mean() >= 0.9
+    ranked = got.sort_values(["pid", "distance", "neighbor_id"])
+    assert (ranked["rank"].to_numpy().reshape(-1, 10) == np.arange(1, 11)).all()
+
+
+def test_approximate_knn_of_odd_tables(spark):
+    columns = "pid long, v array<double>, distance string"
+    rows = [(1, [1.0, 0.0], "a"), (1, [1.0, 0.0], "b"), (2, [1.0, 1.0], None), (3, [0.0, 0.0], "c"), (4, None, "d"), (None, [1.0, 2.0], "e")]
+    got = approximate_knn(spark.createDataFrame(rows, columns), "pid", "v", k=3).collect()
+    assert {(r.pid, r["rank"], r.neighbor_id) for r in got} == {(1, 1, 2), (2, 1, 1)}
+    assert approximate_knn(spark.createDataFrame([], columns), "pid", "v").count() == 0
+    assert approximate_knn(spark.createDataFrame(rows[:1], columns), "pid", "v").count() == 0
 
 
 def test_fuzzy_graph_is_symmetric_union(spark, blobs):
