@@ -157,7 +157,8 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 1024, e
     pieces = materialize(token_pieces(docs, tokenizer_json, capacity, end_id, id_col, text_col, with_ids), "pieces")
     groups = max(1, -(-pieces.count() // PIECES_PER_GROUP))
     light = pieces.drop("token_ids")
-    light = light.withColumn("pack_group", F.pmod(F.xxhash64("id", "start", "ids_crc32"), F.lit(groups)))
+    apart = F.when(F.col("id").isNull(), F.monotonically_increasing_id())  # equal texts without an id go to many groups
+    light = light.withColumn("pack_group", F.pmod(F.xxhash64("id", "start", "ids_crc32", apart), F.lit(groups)))
 
     def place(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["id", "start", "ids_crc32"], na_position="first", ignore_index=True)
