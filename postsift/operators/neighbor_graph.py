@@ -1,4 +1,4 @@
-"""Approximate nearest neighbours at a cost per point that hardly grows with the table.
+"""Approximate nearest neighbours, with bounded work per point in each of a few rounds.
 
 A start graph comes from sorting: each point gets a code of sign bits, one per
 random direction in which the data vary, and points that follow each other in
