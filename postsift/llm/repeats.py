@@ -8,16 +8,15 @@ anchor travel together as one slice of text.  A first pass sends only the hashes
 of anchors and finds those that occur twice; a second one sends their slices,
 equal ones that a task reads once.
 
-A task sorts the suffixes of its slices, scans the array with a stack for the
-intervals of suffixes that share ``length`` bytes or more, and keeps those
-whose occurrences are preceded by different bytes: the maximal repeats, each
-with all its occurrences.  Where all slices of an anchor are equal there is
-nothing to sort: they are one repeat.
+A task sorts those suffixes of its slices whose first ``length`` bytes have a
+hash that occurs again.  In the sorted array, suffixes that share ``length``
+bytes or more form an interval; all but its first place are repeats.  Where all
+slices of an anchor are equal there is nothing to sort: they are one repeat.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -34,13 +33,25 @@ LENGTH = 100
 ANCHOR = 16
 #: Text of the corpus for each group of slices that is compared at once.
 BYTES_PER_PART = 4 << 20
+#: Bytes that are hashed at once, few enough for a processor's cache.
+CHUNK = 1 << 15
 
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64))
 _STEPS = mix(np.arange(301, 365, dtype=np.uint64)) | np.uint64(1)
 
 
+def _in_chunks(values: np.ndarray, size: int, of_windows: Callable[[np.ndarray, int], np.ndarray]) -> np.ndarray:
+    """``of_windows(chunk, its start)`` for overlapping chunks that hold every window of ``size`` values once."""
+    return np.concatenate([of_windows(values[at: at + CHUNK + size - 1], at) for at in range(0, max(1, len(values) - size + 1), CHUNK)])
+
+
 def run_hashes(data: np.ndarray, size: int) -> np.ndarray:
-    """A hash of every run of ``size`` bytes, put together from runs of powers of two."""
+    """A hash of every run of ``size`` bytes."""
+    return _in_chunks(data, size, lambda chunk, _: _run_hashes(chunk, size))
+
+
+def _run_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """The hashes of one chunk, put together from runs of powers of two."""
     runs, width = _BYTES[data], 1
     joined, covered = None, 0
     while True:
@@ -55,6 +66,10 @@ def run_hashes(data: np.ndarray, size: int) -> np.ndarray:
 
 def anchors(hashes: np.ndarray, window: int) -> np.ndarray:
     """The place of the smallest hash (its upper half) in each window, the leftmost of equals."""
+    return _in_chunks(hashes, window, lambda chunk, at: _anchors(chunk, window) + at)
+
+
+def _anchors(hashes: np.ndarray, window: int) -> np.ndarray:
     n = len(hashes) - window + 1
     best = hashes & np.uint64(0xFFFFFFFF << 32) | np.arange(len(hashes), dtype=np.uint64)
     width = 1
@@ -85,54 +100,38 @@ def suffix_order(data: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.
     return order, np.append(False, own[order][1:] == own[order][:-1])
 
 
-def common_prefix(data: bytes, a: int, b: int, limit: int) -> int:
-    """Bytes that two suffixes share, up to ``limit``."""
-    low, high = 0, limit
-    while low < high:
-        middle = (low + high + 1) // 2
-        if data[a: a + middle] == data[b: b + middle]:
-            low = middle
-        else:
-            high = middle - 1
-    return low
-
-
-def maximal_repeats(data: bytes, starts: np.ndarray, ends: np.ndarray, first: np.ndarray, length: int) -> list[tuple[int, np.ndarray]]:
-    """All maximal repeats of ``length`` bytes or more among suffixes, as (length, indexes of the occurrences).
+def repeated_stretches(data: np.ndarray, begin: np.ndarray, count: np.ndarray, ids: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """Spans (id, start, end) of stretches of ``length`` bytes that also begin at an earlier place.
 
-    A suffix begins at ``starts`` and may reach to ``ends``; ``first`` marks
-    those with no byte of their own slice before them.  The array is scanned
-    once; a stack holds the open intervals of a growing common prefix.
+    Slices lie end to end in ``data`` from ``begin`` on; each has ``count`` stretches, the first at place ``at`` of text ``ids``.
     """
-    array = np.frombuffer(data, np.uint8)
-    order, same = suffix_order(array, starts, length)
-    edges = np.flatnonzero(~same)
-    sizes = np.diff(np.append(edges, len(order)))
-    before = np.where(first, -1 - np.arange(len(starts)), array[np.maximum(starts - 1, 0)])[order]
-    changes = np.append(0, np.cumsum(before[1:] != before[:-1]))
-    diverse = (sizes > 1) & (changes[edges + sizes - 1] > changes[edges])
-    found = []
-    for edge, size in zip(edges[diverse].tolist(), sizes[diverse].tolist()):
-        group = order[edge: edge + size]
-        texts = [data[s:e] for s, e in zip(starts[group].tolist(), ends[group].tolist())]
-        inner = sorted(range(size), key=texts.__getitem__)
-        group = group[inner]
-        left = before[edge: edge + size][inner]
-        stack = [(length, 0)]  # common prefix and first suffix of each open interval
-        for i in range(1, size + 1):
-            shared = -1
-            if i < size:
-                a, b = int(group[i - 1]), int(group[i])
-                limit = min(int(ends[a] - starts[a]), int(ends[b] - starts[b]))
-                shared = common_prefix(data, int(starts[a]), int(starts[b]), limit)
-            begin = i - 1
-            while stack and stack[-1][0] > shared:
-                depth, begin = stack.pop()
-                if i - begin > 1 and (left[begin:i] != left[begin]).any():
-                    found.append((depth, group[begin:i]))
-            if shared >= length and (not stack or stack[-1][0] < shared):
-                stack.append((shared, begin))
-    return found
+    owner = np.repeat(np.arange(len(begin)), count)
+    place = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+    again = _occur_again(run_hashes(data, length)[begin[owner] + place])
+    owner, place = owner[again], place[again]
+    if not len(owner):
+        return np.zeros((3, 0), np.int64)
+
+    used, which = np.unique(owner, return_inverse=True)  # only slices with such stretches need a suffix array
+    sizes = count[used] + length - 1
+    order, same = suffix_order(_gather(data, begin[used], sizes), (np.cumsum(sizes) - sizes)[which] + place, length)
+    ids, at = ids[owner][order], at[owner][order] + place[order]
+    interval = np.cumsum(~same) - 1
+    order = np.lexsort((at, ids, interval))
+    first = order[np.flatnonzero(~same)][interval]
+    later = np.flatnonzero((ids != ids[first]) | (at != at[first]))
+
+    later = later[np.lexsort((at[later], ids[later]))]
+    ids, at = ids[later], at[later]
+    new = np.append(True, (np.diff(ids) != 0) | (np.diff(at) > length))[: len(ids)]  # others continue the span before them
+    return np.stack([ids[new], at[new], at[np.append(new[1:], True)[: len(ids)]] + length])
+
+
+def _occur_again(hashes: np.ndarray) -> np.ndarray:
+    """The places of hashes that occur more than once."""
+    order = np.argsort(hashes)
+    same = np.diff(hashes[order]) == 0
+    return np.sort(order[np.append(same, False) | np.append(False, same)])
 
 
 def _slices(data: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -264,14 +263,7 @@ def _compare(packs: list[bytes], length: int) -> Iterator[np.ndarray]:
     if not len(kept):
         return
     data = _gather(text, begin[kept], sizes[kept])
-    begin = np.cumsum(sizes[kept]) - sizes[kept]
-    owner = np.repeat(np.arange(len(kept)), count[kept])
-    place = np.arange(len(owner)) - np.repeat(np.cumsum(count[kept]) - count[kept], count[kept])
-    ids, at = ids[kept][owner], start[kept][owner] + place
-    for depth, found in maximal_repeats(data.tobytes(), begin[owner] + place, (begin + sizes[kept])[owner], place == 0, length):
-        first = found[np.lexsort((at[found], ids[found]))[0]]
-        later = found[(ids[found] != ids[first]) | (at[found] != at[first])]
-        yield np.stack([ids[later], at[later], at[later] + depth])
+    yield repeated_stretches(data, np.cumsum(sizes[kept]) - sizes[kept], count[kept], ids[kept], start[kept], length)
 
 
 def _part_spans(group: pd.DataFrame, length: int) -> pd.DataFrame:
