@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 
 from cluster_oracle import cluster_labels
+from postsift.operators import neighbors
 from postsift.operators.density import fit_clusters, mutual_reachability_tree
 from postsift.operators.fuzzy import memberships, symmetric_graph
 from postsift.operators.neighbor_graph import approximate_knn
@@ -49,6 +50,41 @@ def test_exact_knn_matches_brute_force(spark, blobs, metric):
     assert got.pid.nunique() == len(x)
 
 
+def test_exact_knn_of_repeated_ids_and_copies(spark):
+    x = np.concatenate([np.zeros((30, 2)), np.ones((40, 2)), [[5.0, 5.0], [6.0, 6.0]]]) + 1
+    ids = [1] * 20 + list(range(2, 12)) + list(range(100, 140)) + [200, 201]
+    got = {(r.pid, r["rank"]): r.neighbor_id for r in knn(_points(spark, x, ids), "pid", "v", k=3, metric="euclidean").collect()}
+    assert got[1, 1] == 2  # not one of the 20 rows with its own id
+    assert [got[11, r] for r in (1, 2, 3)] == [1, 1, 1]
+    assert [got[139, r] for r in (1, 2, 3)] == [100, 101, 102]
+    assert [got[201, r] for r in (1, 2, 3)] == [200, 100, 101]
+
+
+@pytest.fixture
+def sent(monkeypatch):
+    """The number of queries that each search sends to cells."""
+    counts, search = [], neighbors.blocked_units
+
+    def counted(spark, pairs, *args, **kwargs):
+        counts.append(pairs.count())
+        return search(spark, pairs, *args, **kwargs)
+
+    monkeypatch.setattr(neighbors, "blocked_units", counted)
+    return counts
+
+
+def test_a_vector_is_sent_to_few_cells_and_not_at_all_where_lists_settle_its_edge(spark, sent):
+    x = np.random.default_rng(6).normal(size=(6000, 12))
+    points = _points(spark, x)
+    near = knn(points, "pid", "v", k=15, metric="euclidean")
+    assert 0 < sent.pop() <= 9 * len(x)
+    core = near.where("rank = 5").selectExpr("pid", "distance AS core")
+    tree = mutual_reachability_tree(spark, unit_rows(points, "pid", "v", "euclidean"), core,
+                                    near.selectExpr("pid", "neighbor_id AS nid", "distance"))
+    assert tree.count() == len(x) - 1
+    assert sent[0] < len(x)
+
+
 @pytest.mark.parametrize("metric", ["cosine", "euclidean"])
 def test_approximate_knn_recall(spark, metric):
     # Made-up vectors: groups of uneven size, and 300 copies of one vector, more than a block holds.
