@@ -156,9 +156,8 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 1024, e
     """
     pieces = materialize(token_pieces(docs, tokenizer_json, capacity, end_id, id_col, text_col, with_ids), "pieces")
     groups = max(1, -(-pieces.count() // PIECES_PER_GROUP))
-    light = pieces.drop("token_ids")
     apart = F.when(F.col("id").isNull(), F.monotonically_increasing_id())  # equal texts without an id go to many groups
-    light = light.withColumn("pack_group", F.pmod(F.xxhash64("id", "start", "ids_crc32", apart), F.lit(groups)))
+    pieces = pieces.withColumn("pack_group", F.pmod(F.xxhash64("id", "start", "ids_crc32", apart), F.lit(groups)))
 
     def place(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["id", "start", "ids_crc32"], na_position="first", ignore_index=True)
@@ -168,10 +167,8 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 1024, e
         return group.drop(columns="pack_group")
 
     id_type = pieces.schema["id"].dataType.simpleString()
-    packed = light.groupBy("pack_group").applyInPandas(place, f"id {id_type}, {PIECES}, sequence_id long, offset long")
+    columns = f"id {id_type}, {PIECES}" + ", token_ids array<int>" * with_ids + ", sequence_id long, offset long"
+    packed = pieces.groupBy("pack_group").applyInPandas(place, columns)
     if with_ids:
-        ids = pieces.select("id", "start", "ids_crc32", "token_ids").dropDuplicates(["id", "start", "ids_crc32"])
-        packed = packed.alias("p").join(ids.alias("t"), F.col("p.id").eqNullSafe(F.col("t.id"))
-                                        & (F.col("p.start") == F.col("t.start"))
-                                        & (F.col("p.ids_crc32") == F.col("t.ids_crc32"))).select("p.*", "t.token_ids")
+        packed = packed.select(*packed.drop("token_ids").columns, "token_ids")
     return packed.withColumnRenamed("id", id_col)
