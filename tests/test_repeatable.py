@@ -38,7 +38,7 @@ def test_a_preview_shows_the_same_rows_each_time(spark, sf001):
 
 
 def test_changed_tables_have_another_version(spark, sf001, tmp_path):
-    names = ("train_posts", "word_vectors", "ascii_folds", "emoji_names")
+    names = ("train_posts", "market_topics", "word_vectors", "ascii_folds", "emoji_names")
     for name in names:
         spark.read.parquet(os.path.join(sf001, f"{name}.parquet")).write.parquet(str(tmp_path / f"{name}.parquet"))
     before = training_version(spark, str(tmp_path))
