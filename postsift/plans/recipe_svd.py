@@ -198,8 +198,9 @@ def save_load_relevance_model(spark: SparkSession, data_dir: str, model_dir: str
 def filter_relevant_posts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The cleaned topic database: live posts the model judges relevant, written as a table."""
     live = DataFolder(spark, data_dir).live_aligned().select("_unit_id", "category", "topic", "message")
-    scored = relevance_model(spark, data_dir).transform(live)
-    kept = scored.where(F.col(PREDICTION) == 1.0).select("_unit_id", "category", "topic", "message", PROBABILITY)
+    scored = relevance_model(spark, data_dir).transform(live).select(*live.columns, PREDICTION, PROBABILITY)
+    # A filter on predictions that aren't written yet would make Spark clean and score every post twice.
+    kept = materialize(scored, "scored_posts").where(F.col(PREDICTION) == 1.0).drop(PREDICTION)
     path = output_dir or work_dir(spark, "relevant_posts")
     kept.write.parquet(path)
     return spark.read.parquet(path)

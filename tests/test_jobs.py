@@ -78,3 +78,29 @@ def test_training_table_holds_every_post_of_both_splits(spark, sf001, posts):
     found = recipe_svd.training_table_svd(spark, sf001).collect()
     wanted = Counter((name.removesuffix("_posts"), i, text is None) for name, i, _, text, _ in posts)
     assert Counter((r.split, r._unit_id, r.svd01 is None) for r in found) == wanted
+
+
+class CountingModel:
+    """Judges posts with an even id relevant, and counts how many it judged."""
+
+    def __init__(self, spark):
+        self.judged = spark.sparkContext.accumulator(0)
+
+    def transform(self, posts):
+        judged = self.judged
+
+        @F.pandas_udf("double")
+        def judge(ids):
+            judged.add(len(ids))
+            return (ids % 2 == 0).astype(float)
+
+        return posts.select("*", F.col("message").alias("message_norm"), judge("_unit_id").alias("is_relevant_pred"),
+                            F.lit(0.5).alias("probability_relevant"))
+
+
+def test_filter_relevant_posts_judges_each_post_once(spark, sf001, monkeypatch):
+    model, live = CountingModel(spark), DataFolder(spark, sf001).live_aligned()
+    monkeypatch.setattr(recipe_svd, "relevance_model", lambda *_: model)
+    found = recipe_svd.filter_relevant_posts(spark, sf001)
+    assert model.judged.value == live.count()
+    assert found.count() == live.where("_unit_id % 2 = 0").count() > 0
