@@ -67,7 +67,8 @@ def word_vector_embed(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts joined to their feature rows by the real post id (left join: no post is lost)."""
     posts = DataFolder(spark, data_dir).train().select("_unit_id", "message")
-    return posts.join(word_vector_embed(spark, data_dir), "_unit_id", "left")
+    # Spark takes an array for a few bytes and would broadcast all vectors.
+    return posts.join(word_vector_embed(spark, data_dir).hint("merge"), "_unit_id", "left")
 
 
 def gram_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,6 +80,11 @@ def test_training_table_holds_every_post_of_both_splits(spark, sf001, posts):
     assert Counter((r.split, r._unit_id, r.svd01 is None) for r in found) == wanted
 
 
+def test_attach_features_does_not_broadcast_all_vectors(spark, sf001, capsys):
+    recipe_svd.attach_features(spark, sf001).explain()
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
+
+
 class CountingModel:
     """Judges posts with an even id relevant, and counts how many it judged."""
 
