@@ -102,23 +102,27 @@ def svd_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_table_svd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test rows with five components and the encoded label; NULL labels and texts kept."""
-    folder = DataFolder(spark, data_dir)
-    posts = labelled_splits(folder).select("split", "_unit_id", "is_relevant", "message")
-    coded = LabelEncoder(inputCol="is_relevant", outputCol=LABEL).transform(posts)
+    return _coded_features(spark, data_dir, labelled_splits(DataFolder(spark, data_dir)))
+
+
+def _coded_features(spark: SparkSession, data_dir: str, posts: DataFrame) -> DataFrame:
+    coded = LabelEncoder(inputCol="is_relevant", outputCol=LABEL).transform(posts.select("split", "_unit_id", "is_relevant", "message"))
     return featurizer(spark, data_dir).transform(coded).select("split", "_unit_id", *SVD_COLUMNS, LABEL)
 
 
-def _usable(df: DataFrame) -> DataFrame:
-    return df.where(F.col(LABEL).isin(0, 1) & F.col("svd01").isNotNull())
+def _training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training rows that have a text and a known label, written once.
+
+    They are small (five doubles and a label); so no pass of a learner cleans texts and looks up vectors again.
+    """
+    posts = labelled_splits(DataFolder(spark, data_dir)).where("split = 'train' and message is not null")
+    rows = _coded_features(spark, data_dir, posts)
+    return materialize(rows.where(F.col(LABEL).isin(0, 1) & F.col("svd01").isNotNull()), "training_rows_svd")
 
 
 def _fit_classifier(spark: SparkSession, data_dir: str, kind: str, learner_factory):
     def build():
-        table = training_table_svd(spark, data_dir)
-        # The training rows are small (five doubles and a label); writing them once keeps the text
-        # cleaning and vector lookup from running again for every pass of the learner.
-        rows = materialize(_usable(table.where(F.col("split") == "train")), "training_rows_svd")
-        train = stable_order(rows, spread_to=FOREST_PARTITIONS if kind == "forest" else 1).persist()
+        train = stable_order(_training_rows(spark, data_dir), spread_to=FOREST_PARTITIONS if kind == "forest" else 1).persist()
         try:
             return masked_classifier(SVD_COLUMNS, learner_factory()).fit(train)
         finally:
@@ -253,9 +257,7 @@ def grid_cross_validate(spark: SparkSession, data_dir: str, depths=(6, 10), fold
 
     from ..operators.columns import NullSafeAssembler
 
-    table = training_table_svd(spark, data_dir)
-    train = materialize(_usable(table.where(F.col("split") == "train")), "training_rows_svd")
-    train = train.withColumn("fold", fold_of(F.col("_unit_id"), folds))
+    train = _training_rows(spark, data_dir).withColumn("fold", fold_of(F.col("_unit_id"), folds))
     train = NullSafeAssembler(inputCols=SVD_COLUMNS, outputCol="features").transform(
         stable_order(train)).persist()
     try:

@@ -1,10 +1,13 @@
 """Word-vector means, the cross-product matrix and the truncated SVD against NumPy."""
 
+import tracemalloc
+
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from postsift.operators.embedding import WordVectorEmbedder
+from postsift.operators.embedding import WordVectorEmbedder, _mean_vectors
 from postsift.operators.svd import TruncatedSVD, gram_entries
 
 
@@ -26,6 +29,22 @@ def test_mean_vectors(spark, vocab, limit):
     assert got[4] is None
 
 
+def test_large_batches_need_little_memory():
+    texts, matrix = pd.Series([["a", "b"] * 25] * 10_000), np.vstack([np.eye(2, 48), np.zeros(48)])
+    tracemalloc.start()
+    means = _mean_vectors(texts, pd.Index(["a", "b"]), matrix)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert all((mean == matrix[:2].mean(0)).all() for mean in means)
+    assert peak < 50e6  # all token vectors at once are 192 MB
+
+
+def test_filtered_vectors_are_computed_once(spark, vocab, capsys):
+    texts = spark.range(3).select(F.col("id").cast("string").alias("t"))
+    WordVectorEmbedder(inputCol="t", outputCol="e").setVocabulary(vocab).transform(texts).where("e is not null").explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_svd_matches_numpy(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(200, 3)) @ rng.normal(size=(3, 16)) + 2.0
