@@ -24,12 +24,16 @@ SCORED_COLUMNS = ["_unit_id", "message_norm", PREDICTION, PROBABILITY]
 
 def scored_stream(spark: SparkSession, model: PipelineModel, input_dir: str, schema: T.StructType = LIVE_POSTS,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """The streaming DataFrame of scores for Parquet files landing in ``input_dir``."""
+    """The streaming DataFrame of scores for Parquet files landing in ``input_dir``.
+
+    A batch may be a single file, which one task reads; its posts are spread over the cluster's cores before they are scored.
+    """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     live = align_live_id(reader.parquet(input_dir))
-    return model.transform(live.select("_unit_id", "message")).select(*SCORED_COLUMNS)
+    posts = live.select("_unit_id", "message").repartition(spark.sparkContext.defaultParallelism)
+    return model.transform(posts).select(*SCORED_COLUMNS)
 
 
 def start_scoring(spark: SparkSession, model: PipelineModel, input_dir: str, output_dir: str, checkpoint_dir: str,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from postsift.plans import cleaning, quality, recipe_svd, tables
 from postsift.plans.common import DataFolder
+from postsift.streaming import run_until_caught_up
 
 
 @pytest.fixture(scope="module")
@@ -109,3 +110,13 @@ def test_filter_relevant_posts_judges_each_post_once(spark, sf001, monkeypatch):
     found = recipe_svd.filter_relevant_posts(spark, sf001)
     assert model.judged.value == live.count()
     assert found.count() == live.where("_unit_id % 2 = 0").count() > 0
+
+
+def test_posts_of_one_arriving_file_are_scored_in_parallel(spark, sf001, tmp_path):
+    landing, out, progress = (str(tmp_path / name) for name in ("landing", "scored", "progress"))
+    live = DataFolder(spark, sf001).live()
+    live.coalesce(1).write.parquet(landing)
+    run_until_caught_up(spark, CountingModel(spark), landing, out, progress)
+    scored = spark.read.parquet(out)
+    assert scored.count() == live.count()
+    assert scored.select(F.input_file_name()).distinct().count() == spark.sparkContext.defaultParallelism
