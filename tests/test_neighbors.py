@@ -85,6 +85,27 @@ def test_a_vector_is_sent_to_few_cells_and_not_at_all_where_lists_settle_its_edg
     assert sent[0] < len(x)
 
 
+def test_a_search_returns_only_points_within_the_known_distance():
+    x = np.random.default_rng(8).normal(size=(400, 12))
+    frame = pd.DataFrame({"pid": np.arange(400), "v": list(x)})
+    near = np.sort(_brute(x, "euclidean"), axis=1)
+    found = neighbors._unit_top_k(5, "euclidean")(None, frame.assign(upper=near[:, 1] + 1e-7), frame)
+    assert len(found) < 2.1 * len(x)
+    assert np.allclose(found.sort_values("distance").drop_duplicates("pid").sort_values("pid").distance, near[:, 0])
+
+
+def test_cell_bounds_lie_below_all_distances_and_above_those_by_radius():
+    x = np.random.default_rng(9).normal(size=(500, 6))
+    centers = x[:5]
+    to_center = np.sqrt(((x[:, None] - centers) ** 2).sum(-1))
+    cell, d = to_center.argmin(1), _brute(x, "euclidean")
+    np.fill_diagonal(d, 0)
+    radius = np.array([to_center[cell == c, c].max() for c in range(5)])
+    bound = neighbors.cell_distances(x, centers, radius)
+    assert all((bound[:, c] <= d[:, cell == c].min(1) + 1e-9).all() for c in range(5))
+    assert (bound > np.maximum(to_center - radius, 0) + 0.1).mean() > 0.2
+
+
 @pytest.mark.parametrize("metric", ["cosine", "euclidean"])
 def test_approximate_knn_recall(spark, metric):
     # Made-up vectors: groups of uneven size, and 300 copies of one vector, more than a block holds.
