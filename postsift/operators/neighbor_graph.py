@@ -6,7 +6,9 @@ the order of codes are compared in blocks of fixed size.  Then the graph
 improves itself, since a neighbour of a neighbour is likely to be one too
 (after Dong, Moses and Li, "Efficient k-nearest neighbor graph construction for
 generic similarity measures", WWW 2011): the points around each point are
-compared with each other, until few lists change.
+compared with each other, until few lists change.  Points that are near in the
+first order have their surroundings compared in the same task, since they share
+most of them: each task gets a vector once, and returns a pair once.
 
 No group grows with the data.  Blocks have a fixed size, however many points
 are alike, and a point that is near to very many others takes part in the
@@ -23,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize, ship_package
-from .neighbors import exact_pair_distance, expansion_tolerance, pair_distances, unit_rows
+from .neighbors import PAIRS_AT_ONCE, exact_pair_distance, expansion_tolerance, pair_distances, unit_rows
 from .numbering import numbered
 from .svd import gram_vector
 
@@ -33,16 +35,20 @@ ORDERS = 4
 BLOCK = 128
 #: Sign bits in a code; the order uses as many of them as the data need.
 CODE_BITS = 62
-#: Points whose surroundings are compared in one task.
-CENTERS_PER_GROUP = 256
+#: Points whose surroundings are compared in one task. Tables are cut into ``PARTS`` parts at least, unless these get very small.
+POINTS_PER_PART, LEAST_POINTS = 1 << 14, 1 << 8
+PARTS = 32
+#: Points whose surroundings are compared before repeated pairs are dropped.
+CENTERS_AT_ONCE = 1 << 10
 #: Another round follows while more than this share of all list entries is new.
 SETTLED = 0.1
 
-_FOUND = "pid long, nid long, distance double"
+#: Pairs come with the parts that their points belong to.
+_FOUND = "pid long, nid long, distance double, part int, npart int"
 
 
 def _codes(points: DataFrame, seed: int) -> DataFrame:
-    """``(turn, code, pid, v)``: each point once for every order."""
+    """``(turn, code, pid)``: each point once for every order."""
     gram = np.asarray(gram_vector(points.select(F.concat("v", F.array(F.lit(1.0))).alias("v")), "v").first()["gram"])
     width = int(len(gram) ** 0.5)
     gram = gram.reshape(width, width)
@@ -57,11 +63,10 @@ def _codes(points: DataFrame, seed: int) -> DataFrame:
                 signs = (_vectors(batch.column("v")) - mean) @ directions > 0
                 codes = signs.reshape(-1, CODE_BITS) @ weights
                 offsets = np.arange(0, len(codes) + 1, ORDERS, dtype=np.int32)
-                yield pa.RecordBatch.from_arrays([batch.column("pid"), batch.column("v"), pa.ListArray.from_arrays(offsets, codes)],
-                                                 ["pid", "v", "codes"])
+                yield pa.RecordBatch.from_arrays([batch.column("pid"), pa.ListArray.from_arrays(offsets, codes)], ["pid", "codes"])
 
-    coded = points.select("pid", "v").mapInArrow(encode, "pid long, v array<double>, codes array<long>")
-    return coded.select(F.posexplode("codes").alias("turn", "code"), "pid", "v")
+    coded = points.select("pid", "v").mapInArrow(encode, "pid long, codes array<long>")
+    return coded.select(F.posexplode("codes").alias("turn", "code"), "pid")
 
 
 def _vectors(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -69,27 +74,54 @@ def _vectors(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
-def _nearest_in_groups(key: str, keep: int, metric: str):
-    """Compare the points of each group of equal ``key`` with each other.
+def _near_pairs(v: np.ndarray, reach: np.ndarray, keep: int, metric: str) -> tuple[np.ndarray, np.ndarray]:
+    """Places of the ``keep`` nearest rows to each row of ``v``, as far as they lie within its ``reach``."""
+    rough = pair_distances(v, v, metric)
+    slack = expansion_tolerance(v, v) if metric == "euclidean" else np.full(len(v), 1e-12)
+    np.fill_diagonal(rough, np.inf)
+    near = np.argsort(rough, axis=1, kind="stable")[:, :keep]
+    a, b = np.nonzero(np.take_along_axis(rough, near, 1) <= np.minimum(reach + slack, 1e300)[:, None])
+    return a, near[a, b]
 
-    A point gets its ``keep`` nearest there, as far as they lie within its ``reach``.
-    """
+
+def _found(points: pa.Table, x: np.ndarray, a: np.ndarray, b: np.ndarray, metric: str) -> pa.Table:
+    ids, part = points.column("pid").to_numpy(), points.column("part").to_numpy()
+    distance = [exact_pair_distance(x[a[i: i + PAIRS_AT_ONCE]], x[b[i: i + PAIRS_AT_ONCE]], metric) for i in range(0, len(a), PAIRS_AT_ONCE)]
+    return pa.table({"pid": ids[a], "nid": ids[b], "distance": np.concatenate([np.zeros(0), *distance]), "part": part[a], "npart": part[b]})
+
+
+def _nearest_in_groups(key: str, keep: int, metric: str):
+    """Compare the points of each group of equal ``key`` with each other; a point gets its ``keep`` nearest there."""
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by([(key, "ascending"), ("pid", "ascending")])
-        x, ids, reach = _vectors(table.column("v")), table.column("pid").to_numpy(), table.column("reach").to_numpy()
-        ends = np.append(np.flatnonzero(np.diff(table.column(key).to_numpy())) + 1, len(ids))
-        found_a, found_b = [], []
-        for start, end in zip(np.append(0, ends[:-1]), ends):
-            v = x[start:end]
-            rough = pair_distances(v, v, metric)
-            slack = expansion_tolerance(v, v) if metric == "euclidean" else np.full(len(v), 1e-12)
-            np.fill_diagonal(rough, np.inf)
-            near = np.argsort(rough, axis=1, kind="stable")[:, :keep]
-            a, b = np.nonzero(np.take_along_axis(rough, near, 1) <= np.minimum(reach[start:end] + slack, 1e300)[:, None])
-            found_a.append(start + a)
-            found_b.append(start + near[a, b])
-        a, b = np.concatenate(found_a), np.concatenate(found_b)
-        return pa.table({"pid": ids[a], "nid": ids[b], "distance": exact_pair_distance(x[a], x[b], metric)})
+        x, reach = _vectors(table.column("v")), np.full(table.num_rows, np.inf)
+        ends = np.append(np.flatnonzero(np.diff(table.column(key).to_numpy())) + 1, table.num_rows)
+        found = [(start + a, start + b) for start, end in zip(np.append(0, ends[:-1]), ends)
+                 for a, b in [_near_pairs(x[start:end], reach[start:end], keep, metric)]]
+        return _found(table, x, *map(np.concatenate, zip(*found)), metric)
+
+    return compare
+
+
+def _nearest_around(keep: int, metric: str):
+    """Compare the points ``around`` each center with each other; a point gets the ``keep`` nearest of all, within its ``reach``."""
+    def compare(centers: pa.Table, points: pa.Table) -> pa.Table:
+        points = points.sort_by("pid")
+        x, ids, reach = _vectors(points.column("v")), points.column("pid").to_numpy(), points.column("reach").to_numpy()
+        around = centers.sort_by("center").column("around").combine_chunks()
+        rows = np.searchsorted(ids, around.flatten().to_numpy())
+        ends = np.cumsum(around.value_lengths().to_numpy())
+        starts, pairs = np.append(0, ends[:-1]), np.zeros(0, np.int64)
+        for first in range(0, len(ends), CENTERS_AT_ONCE):
+            new = [pairs]
+            for start, end in zip(starts[first: first + CENTERS_AT_ONCE], ends[first: first + CENTERS_AT_ONCE]):
+                own = rows[start:end]
+                a, b = _near_pairs(x[own], reach[own], keep, metric)
+                new.append(own[a] * len(ids) + own[b])
+            pairs = np.unique(np.concatenate(new))
+        found = _found(points, x, *np.divmod(pairs, max(1, len(ids))), metric).sort_by([(c, "ascending") for c in ("pid", "distance", "nid")])
+        of = found.column("pid").to_numpy()
+        return found.filter(pa.array(np.arange(len(of)) - np.searchsorted(of, of) < keep))
 
     return compare
 
@@ -102,16 +134,17 @@ def _best(found: DataFrame, keep: int, of: str = "pid", other: str = "nid") -> D
 
 def _refined(points: DataFrame, graph: DataFrame, keep: int, metric: str) -> DataFrame:
     """One round: the points around each point are compared with each other."""
-    listed = graph.select(F.col("pid").alias("center"), F.col("nid").alias("pid"))
-    listing = _best(graph.select("pid", "nid", "distance"), keep, "nid", "pid").select(F.col("nid").alias("center"), "pid")
-    itself = points.select(F.col("pid").alias("center"), "pid")
-    around = listed.union(listing).distinct().union(itself)
+    listed = graph.select(F.col("pid").alias("center"), "part", F.col("nid").alias("pid"))
+    listing = _best(graph, keep, "nid", "pid").select(F.col("nid").alias("center"), F.col("npart").alias("part"), "pid")
+    itself = points.select(F.col("pid").alias("center"), "part", "pid")
+    around = listed.union(listing).union(itself)
+    centers = around.groupBy("center").agg(F.first("part").alias("to"), F.sort_array(F.collect_set("pid")).alias("around"))
     reach = graph.groupBy("pid").agg(F.when(F.count("*") >= keep, F.max("distance")).otherwise(F.lit(float("inf"))).alias("reach"))
-    groups = max(1, -(-points.count() // CENTERS_PER_GROUP))
-    members = around.join(points.join(reach, "pid"), "pid").withColumn("part", F.pmod(F.xxhash64("center"), F.lit(groups)))
-    found = members.groupBy("part").applyInArrow(_nearest_in_groups("center", keep, metric), _FOUND)
-    both = found.withColumn("new", F.lit(1)).unionByName(graph.select("pid", "nid", "distance", F.lit(0).alias("new")))
-    return _best(both.groupBy("pid", "nid").agg(F.min("distance").alias("distance"), F.min("new").alias("new")), keep)
+    wanted = around.groupBy("pid").agg(F.collect_set("part").alias("to"))
+    sent = points.join(reach, "pid").join(wanted, "pid").select(F.explode("to").alias("to"), "pid", "v", "part", "reach")
+    found = centers.groupBy("to").cogroup(sent.groupBy("to")).applyInArrow(_nearest_around(keep, metric), _FOUND)
+    both = found.withColumn("new", F.lit(1)).unionByName(graph.drop("rank", "new").withColumn("new", F.lit(0)))
+    return _best(both.groupBy("pid", "nid").agg(*(F.min(c).alias(c) for c in ("distance", "part", "npart", "new"))), keep)
 
 
 def approximate_knn(df: DataFrame, id_col: str, vec_col: str, k: int = 10, metric: str = "cosine", seed: int = 7) -> DataFrame:
@@ -130,10 +163,13 @@ def approximate_knn(df: DataFrame, id_col: str, vec_col: str, k: int = 10, metri
     if not n:
         return df.sparkSession.createDataFrame([], f"`{id_col}` long, rank int, neighbor_id long, distance double")
     blocks = max(1, n // max(BLOCK, 2 * keep))
-    placed = numbered(_codes(points, seed), ["code", "pid"], ["turn"], "place")
-    placed = placed.withColumn("block", F.expr(f"(place - 1) * {blocks} div {n} + turn * {blocks}L"))
-    placed = placed.withColumn("part", F.expr("block div 16")).withColumn("reach", F.lit(float("inf")))
-    found = placed.select("part", "block", "pid", "v", "reach").groupBy("part").applyInArrow(_nearest_in_groups("block", keep, metric), _FOUND)
+    parts = max(1, min(PARTS, n // LEAST_POINTS), -(-n // POINTS_PER_PART))
+    placed = materialize(numbered(_codes(points, seed), ["code", "pid"], ["turn"], "place").select("turn", "place", "pid"), "orders")
+    first = placed.where("turn = 0").select("pid", F.expr(f"int((place - 1) * {parts} div {n})").alias("part"))
+    points = materialize(points.join(first, "pid"), "points")
+    placed = placed.join(points, "pid").withColumn("block", F.expr(f"(place - 1) * {blocks} div {n} + turn * {blocks}L"))
+    found = placed.select(F.expr("block div 16").alias("task"), "block", "pid", "v", "part").groupBy("task").applyInArrow(
+        _nearest_in_groups("block", keep, metric), _FOUND)
     graph = materialize(_best(found.distinct(), keep), "neighbor-graph")
     changed = 1.0 if blocks > 1 else 0.0
     while changed > SETTLED:

@@ -2,10 +2,11 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from cluster_oracle import cluster_labels
-from postsift.operators import neighbors
+from postsift.operators import neighbor_graph, neighbors
 from postsift.operators.density import fit_clusters, mutual_reachability_tree
 from postsift.operators.fuzzy import memberships, symmetric_graph
 from postsift.operators.neighbor_graph import approximate_knn
@@ -122,6 +123,20 @@ def test_approximate_knn_recall(spark, metric):
     assert (ranked["rank"].to_numpy().reshape(-1, 10) == np.arange(1, 11)).all()
 
 
+def test_overlapping_surroundings_share_vectors_and_return_a_pair_once():
+    x = np.random.default_rng(5).normal(size=(60, 4))
+    flat = pa.array(x.ravel())
+    points = pa.table({"pid": np.arange(60), "v": pa.ListArray.from_arrays(np.arange(0, 241, 4, dtype=np.int32), flat),
+                       "part": np.zeros(60, np.int32), "reach": np.full(60, np.inf)})
+    centers = pa.table({"center": np.arange(40), "around": [list(range(c, c + 20)) for c in range(40)]})
+    found = neighbor_graph._nearest_around(5, "euclidean")(centers, points).to_pandas()
+    assert not found.duplicated(["pid", "nid"]).any() and (found.groupby("pid").size() == 5).all()
+    d = _brute(x, "euclidean")
+    assert np.allclose(found.distance, d[found.pid, found.nid])
+    near = [d[i, max(0, i - 19): i + 20].min() for i in range(19, 40)]  # all of these were around a center with i
+    assert np.allclose(found.groupby("pid").distance.min()[19:40], near)
+
+
 def test_approximate_knn_of_odd_tables(spark):
     columns = "pid long, v array<double>, distance string"
     rows = [(1, [1.0, 0.0], "a"), (1, [1.0, 0.0], "b"), (2, [1.0, 1.0], None), (3, [0.0, 0.0], "c"), (4, None, "d"), (None, [1.0, 2.0], "e")]
